@@ -95,19 +95,17 @@ def derived_state(as_of: Column) -> Column:
             .otherwise(F.lit("created")))
 
 
-def time_sortable_id(time_col: Column, *key_cols: Column) -> Column:
+def time_sortable_id(time_col: Column, salt_col: Column, seq_col: Column) -> Column:
     """A lower-case 8-4-4-4-12 hex id that sorts by time.
 
     The first 12 hex digits are the epoch milliseconds of ``time_col``
-    (truncated); the other 20 derive from the key: 4 digits of a hash of the
-    leading key columns, then the last key column (a bigint request id) as 16
+    (truncated); the other 20 derive from the request key: 4 digits of the MD5
+    of ``salt_col`` (the tenant), then ``seq_col`` (a bigint request id) as 16
     hex digits. Distinct request ids therefore give distinct ids exactly, and a
     rerun, a retry or another partitioning gives the same id.
     """
-    *prefix_cols, seq_col = key_cols
     millis = F.lpad(F.hex(F.unix_millis(time_col)), 12, "0")
-    salt = (F.lpad(F.hex(F.pmod(F.xxhash64(*prefix_cols), F.lit(65536))), 4, "0")
-            if prefix_cols else F.lit("0000"))
+    salt = F.substring(F.md5(F.coalesce(salt_col, F.lit(""))), 1, 4)
     seq = F.lpad(F.hex(seq_col.cast("bigint")), 16, "0")
     h = F.lower(F.concat(millis, salt, seq))
     return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),

@@ -42,10 +42,20 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path)
 
 
+def clustered(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Group rows by their output folder before a partitioned write.
+
+    A rebalance shuffles on the folder columns so each folder gets few files,
+    and adaptive execution splits a folder that is too big for one task (a hot
+    tenant's month) instead of writing it from a single task.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version folder under ``table_dir``; returns its path."""
     path = f"{table_dir.rstrip('/')}/{version_name()}"
-    writer = df.write.mode("errorifexists")
+    writer = clustered(df, partition_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -86,7 +96,7 @@ def append_absent(df: DataFrame, path: str, key: list[str],
         stored = read_back(spark, path, df.schema)
         cond = [df[k].eqNullSafe(stored[k]) for k in key]
         fresh = df.join(stored.select(*key), cond, "left_anti")
-    writer = fresh.write.mode("append")
+    writer = clustered(fresh, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

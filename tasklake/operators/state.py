@@ -38,12 +38,17 @@ def queue_presence(queue: DataFrame) -> DataFrame:
             .agg(F.lit(True).alias("queued"), F.bool_or("is_running").alias("running")))
 
 
-def with_state(tasks: DataFrame, queue: DataFrame, as_of) -> DataFrame:
-    """Replace ``state`` by the derived state at ``as_of``; other columns kept."""
+def with_state(tasks: DataFrame, queue: DataFrame, as_of, into: str = "state") -> DataFrame:
+    """Derive the state at ``as_of`` into column ``into``.
+
+    With the default ``into="state"`` the stored state is replaced; any other
+    name keeps the stored state beside the derived one.
+    """
     joined = tasks.join(queue_presence(queue), ["tenant", "id"], "left")
-    cols = [derived_state(as_of_col(as_of)).alias("state") if c == "state" else F.col(c)
-            for c in tasks.columns]
-    return joined.select(*cols)
+    derived = derived_state(as_of_col(as_of)).alias(into)
+    if into == "state":
+        return joined.select(*[derived if c == "state" else F.col(c) for c in tasks.columns])
+    return joined.select(*[F.col(c) for c in tasks.columns], derived)
 
 
 def task_states(task: DataFrame, queue: DataFrame, as_of) -> DataFrame:

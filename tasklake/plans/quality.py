@@ -146,3 +146,14 @@ def load_job_exports(spark: SparkSession, source_dir: str, out_dir: str | None =
     judged = judged.withColumn("month", month_label(F.col("started_at")))
     return _load(judged, JOB_COLUMNS + ["month"], lake_root(spark, source_dir, out_dir),
                  "job", ["tenant", "month"])
+
+
+def check_job_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct job rows whose task id names no task of the same tenant.
+
+    The scheduler enforces no reference from an attempt to its task, so
+    attempts can outlive or precede their task rows.
+    """
+    job = _read(spark, source_dir, "job").select(*JOB_COLUMNS).dropDuplicates()
+    task = read_table(spark, "task", source_dir)
+    return qa.check_references(job, task, [("tenant", "tenant"), ("task", "id")])

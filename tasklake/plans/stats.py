@@ -52,3 +52,21 @@ def approx_distinct_tasks(spark: SparkSession, source_dir: str) -> DataFrame:
     task = _read(spark, source_dir, "task").where(F.col("created_at").isNotNull())
     return (task.groupBy("tenant", month_label(F.col("created_at")).alias("label"))
             .agg(F.approx_count_distinct("id", DISTINCT_RSD).alias("ids")))
+
+
+def job_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per tenant: tasks with attempts, attempts, failed and unfinished attempts,
+    and the most attempts any one task needed.
+
+    Distinct job rows are counted per (tenant, task) first, a partial
+    aggregation, then rolled up per tenant.
+    """
+    job = _read(spark, source_dir, "job").dropDuplicates()
+    per_task = job.groupBy("tenant", "task").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("state") == "failed", 1)).alias("failed"),
+        F.count(F.when(F.col("finished_at").isNull(), 1)).alias("unfinished"))
+    return per_task.groupBy("tenant").agg(
+        F.count(F.lit(1)).alias("tasks"), F.sum("n").alias("attempts"),
+        F.sum("failed").alias("failed_attempts"), F.sum("unfinished").alias("unfinished_attempts"),
+        F.max("n").alias("max_attempts"))

@@ -2,8 +2,8 @@
 
 The loaders read an export with its declared schema, judge every distinct row,
 write the accepted rows to the lake and the refused rows, with the names of the
-rules they break, to a quarantine table. Warnings never refuse a row; they are
-written to their own table for review.
+rules they break, to a review table. Warnings never refuse a row; warned rows
+are written to the same review table under their own verdict.
 """
 
 from __future__ import annotations
@@ -100,17 +100,19 @@ def _judge(rows: DataFrame, errors, warnings, key: list[str]) -> DataFrame:
 
 def _load(judged: DataFrame, columns: list[str], root: str, table: str,
           partition_by: list[str] | None) -> DataFrame:
-    """Write refused rows to quarantine, warned rows aside, accepted rows to the lake.
+    """Write refused and warned rows for review and accepted rows to the lake.
 
-    The judged rows are checkpointed once to the shared folder, so the three
-    writes read them back instead of recomputing the plan three times.
+    The review table holds refused rows (``verdict`` = refused, with the
+    rules they break) and accepted rows with warnings (``verdict`` = warned).
+    The judged rows are checkpointed once to the shared folder, so the two
+    writes read them back instead of recomputing the plan.
     """
     judged = judged.checkpoint(eager=True)
-    refused = judged.where(F.size("errors") > 0)
-    sinks.save_version(refused, f"{root}/quarantine/{table}")
+    verdict = F.when(F.size("errors") > 0, F.lit("refused"))
     if "warnings" in judged.columns:
-        warned = judged.where((F.size("errors") == 0) & (F.size("warnings") > 0))
-        sinks.save_version(warned, f"{root}/warnings/{table}")
+        verdict = verdict.when(F.size("warnings") > 0, F.lit("warned"))
+    review = judged.withColumn("verdict", verdict).where(F.col("verdict").isNotNull())
+    sinks.save_version(review, f"{root}/review/{table}", ["verdict"])
     accepted = judged.where(F.size("errors") == 0).select(*columns)
     return sinks.save_version(accepted, f"{root}/{table}", partition_by).select(*columns)
 

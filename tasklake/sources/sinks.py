@@ -101,3 +101,13 @@ def append_absent(df: DataFrame, path: str, key: list[str],
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return read_back(spark, path, df.schema)
+
+
+def write_monthly(df: DataFrame, time_col: str, table_dir: str) -> DataFrame:
+    """Write rows by tenant and the month label of ``time_col`` (y2026m03) as a
+    new version; returns the stored rows with their ``month``."""
+    from pyspark.sql import functions as F
+
+    from tasklake.functions.columns import month_label
+    labelled = df.withColumn("month", month_label(F.col(time_col)))
+    return save_version(labelled, table_dir, ["tenant", "month"])

@@ -167,3 +167,18 @@ def test_latest_row_wins_per_id(spark):
             ("a", tid(2), "type_a", None, C, None, None)]
     got = {r.id: (r.typ, utc(r.created_at)) for r in st.latest_tasks(tasks(spark, rows)).collect()}
     assert got == {tid(1): ("type_b", C + DAY), tid(2): ("type_a", C)}
+
+
+def test_single_page_and_its_envelope(spark):
+    rows = [("a", tid(i), "type_a", None, C, None, None) for i in range(4)]
+    states = st.task_states(tasks(spark, rows), empty_queue(spark), AS_OF)
+    sizes, anchors, anchor = [], [], None
+    for _ in range(3):
+        env = listing.page_envelope(listing.list_page(states, anchor=anchor, per_page=2), 2).first()
+        sizes.append(len(env.tasks))
+        anchors.append(env.anchor)
+        anchor = env.anchor
+    assert sizes == [2, 2, 0]
+    assert anchors == [tid(2), tid(0), None]
+    assert listing.list_page(states, per_page=1000).count() == 4
+    assert listing.list_page(states, per_page=0).count() == 1

@@ -13,8 +13,11 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tasklake.functions.columns import month_label
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -82,20 +85,50 @@ def save_version(df: DataFrame, table_dir: str, partition_by: list[str] | None =
     return read_back(spark, path, df.schema)
 
 
+# Above this many partition values touched by one append, the skip of stored
+# keys reads the whole table instead of the touched partitions.
+PRUNE_LIMIT = 10000
+
+
+def _touched(stored: DataFrame, df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Stored rows limited to the partition values ``df`` writes to.
+
+    Only the distinct partition values (a few per batch) reach the driver, to
+    become a partition filter; past ``PRUNE_LIMIT`` values the whole table is
+    compared.
+    """
+    values = df.select(*partition_by).distinct().limit(PRUNE_LIMIT + 1).collect()
+    if len(values) > PRUNE_LIMIT:
+        return stored
+    for i, c in enumerate(partition_by):
+        wanted = sorted({v[i] for v in values if v[i] is not None})
+        cond = F.col(c).isin(*wanted) if wanted else F.lit(False)
+        if any(v[i] is None for v in values):
+            cond = cond | F.col(c).isNull()
+        stored = stored.where(cond)
+    return stored
+
+
 def append_absent(df: DataFrame, path: str, key: list[str],
                   partition_by: list[str] | None = None) -> DataFrame:
     """Append the rows of ``df`` whose key is not stored at ``path`` yet.
 
     Keys are compared null-safely, so a rerun on the same input stores nothing
-    twice. Returns the whole stored table as read back. One writer per table at
-    a time.
+    twice. With ``partition_by`` the rows of one key must always land in the
+    same partition (the partition columns derive from the key's row), and only
+    the partitions ``df`` touches are read for the comparison, so an append
+    costs what the batch touches rather than the whole table. Returns the whole
+    stored table as read back. One writer per table at a time.
     """
     spark = df.sparkSession
     fresh = df
     if committed(spark, path):
         stored = read_back(spark, path, df.schema)
-        cond = [df[k].eqNullSafe(stored[k]) for k in key]
-        fresh = df.join(stored.select(*key), cond, "left_anti")
+        if partition_by:
+            stored = _touched(stored, df, partition_by)
+        on = key + [c for c in (partition_by or []) if c not in key]
+        cond = [df[k].eqNullSafe(stored[k]) for k in on]
+        fresh = df.join(stored.select(*on), cond, "left_anti")
     writer = clustered(fresh, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -106,8 +139,5 @@ def append_absent(df: DataFrame, path: str, key: list[str],
 def write_monthly(df: DataFrame, time_col: str, table_dir: str) -> DataFrame:
     """Write rows by tenant and the month label of ``time_col`` (y2026m03) as a
     new version; returns the stored rows with their ``month``."""
-    from pyspark.sql import functions as F
-
-    from tasklake.functions.columns import month_label
     labelled = df.withColumn("month", month_label(F.col(time_col)))
     return save_version(labelled, table_dir, ["tenant", "month"])

@@ -49,3 +49,16 @@ def test_versions_are_new_folders_and_appends_skip_stored_keys(spark, out_dir):
     more = spark.createDataFrame([(2, "changed"), (3, "c")], "k int, v string")
     stored = sinks.append_absent(more, f"{out_dir}/a", ["k"])
     assert sorted(map(tuple, stored.collect())) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_appends_compare_only_touched_partitions(spark, out_dir):
+    df = spark.createDataFrame([(1, "a", "m1"), (2, "b", "m2")], "k int, tenant string, month string")
+    sinks.append_absent(df, f"{out_dir}/p", ["k"], ["tenant", "month"])
+    batch = spark.createDataFrame([(1, "a", "m1"), (3, "a", "m1")], df.schema)
+    stored = sinks.append_absent(batch, f"{out_dir}/p", ["k"], ["tenant", "month"])
+    assert sorted(r.k for r in stored.collect()) == [1, 2, 3]
+    touched = sinks._touched(sinks.read_back(spark, f"{out_dir}/p", df.schema), batch,
+                             ["tenant", "month"])
+    assert "PartitionFilters: [isnotnull(tenant" in plan_text(touched) or \
+        "tenant IN (a)" in plan_text(touched)
+    assert sorted(r.k for r in touched.collect()) == [1, 3]

@@ -67,15 +67,18 @@ def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None
 
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     """The newest committed version folder under ``table_dir``, if any."""
+    versions = committed_versions(spark, table_dir)
+    return versions[-1] if versions else None
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Every committed version folder under ``table_dir``, oldest first."""
     if not exists(spark, table_dir):
-        return None
+        return []
     fs, p = _fs(spark, table_dir)
     names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-    for name in reversed([n for n in names if n.startswith("v")]):
-        path = f"{table_dir.rstrip('/')}/{name}"
-        if committed(spark, path):
-            return path
-    return None
+    paths = [f"{table_dir.rstrip('/')}/{n}" for n in names if n.startswith("v")]
+    return [path for path in paths if committed(spark, path)]
 
 
 def save_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> DataFrame:

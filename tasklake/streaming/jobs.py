@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tasklake.functions.columns import DEFAULT_AS_OF, DEFAULT_PROTECTED, month_label
@@ -30,6 +31,8 @@ from tasklake.sources.schemas import QUEUE_COLUMNS, SCHEMAS, TASK_AUDIT, TASK_CO
 from tasklake.sources.tables import read_table
 
 AVAILABLE_NOW = {"availableNow": True}
+SNAPSHOT_VERSION = T.StructType(list(SCHEMAS["task"].fields) + [
+    T.StructField("as_of", T.TimestampType()), T.StructField("version", T.StringType())])
 
 
 def file_stream(spark: SparkSession, name: str, path: str, glob: str | None = None,
@@ -116,20 +119,35 @@ def start_snapshot(stream: DataFrame, task: DataFrame, queue: DataFrame, root: s
                    cap: int | None = st.SNAPSHOT_CAP, trigger: dict | None = None) -> StreamingQuery:
     """Recompute the snapshot of every tenant that appears in a micro-batch.
 
-    Each changed tenant's partition is replaced as a whole by a dynamic
-    partition overwrite; other tenants' partitions are untouched.
+    Each micro-batch writes the changed tenants' snapshots as a new version
+    folder (partitioned by tenant, stamped with the batch and ``as_of``); a
+    tenant's current snapshot is its rows in the newest committed version that
+    holds it (``current_snapshot``), so a tenant is replaced as a whole and
+    nothing is ever rewritten in place.
     """
     def handle(batch: DataFrame, epoch_id: int) -> None:
         changed = batch.select("tenant").distinct()
         t = task.join(changed, "tenant", "left_semi")
         q = queue.join(changed, "tenant", "left_semi")
-        snap = st.snapshot(t, q, as_of, cap).withColumn("as_of", st.as_of_col(as_of))
-        (sinks.clustered(snap, ["tenant"]).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("tenant")
-         .parquet(f"{root}/stream_snapshot"))
+        version = f"v{epoch_id:012d}-{sinks.version_name()}"
+        snap = st.snapshot(t, q, as_of, cap).select(*TASK_COLUMNS,
+                                                    st.as_of_col(as_of).alias("as_of"))
+        (sinks.clustered(snap, ["tenant"]).write.mode("errorifexists").partitionBy("tenant")
+         .parquet(f"{root}/stream_snapshot/version={version}"))
     return _run(stream, handle, f"{root}/_checkpoints/snapshot", trigger)
 
 
+def current_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Per tenant, the rows of the newest committed snapshot version holding it."""
+    paths = sinks.committed_versions(spark, f"{root}/stream_snapshot")
+    if not paths:
+        return spark.createDataFrame([], SCHEMAS["task"]).select(*TASK_COLUMNS)
+    rows = (spark.read.schema(SNAPSHOT_VERSION).option("basePath", f"{root}/stream_snapshot")
+            .parquet(*paths))
+    newest = rows.groupBy("tenant").agg(F.max("version").alias("version"))
+    return rows.join(newest, ["tenant", "version"], "left_semi").select(*TASK_COLUMNS)
+
+
 def stream_snapshot(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                     out_dir: str | None = None, glob: str = "task_change.parquet",
                     files_per_trigger: int | None = None) -> DataFrame:
@@ -139,7 +157,7 @@ def stream_snapshot(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     task, queue = (read_table(spark, n, source_dir) for n in ("task", "queue"))
     stream = file_stream(spark, "task_change", source_dir, glob, files_per_trigger)
     _finish(start_snapshot(stream, task, queue, root, as_of))
-    return spark.read.parquet(f"{root}/stream_snapshot").select(*TASK_COLUMNS)
+    return current_snapshot(spark, root)
 
 
 # --- change feed -> audit trail ------------------------------------------------------

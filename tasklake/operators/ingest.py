@@ -69,7 +69,11 @@ def create_tasks(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     A task starts open: ``created_at`` is the request's arrival, ``state`` and
     ``inactive_since`` are null. Returns ``(tasks, rejected)``.
     """
-    judged = judge_requests(requests)
+    return split_judged(judge_requests(requests))
+
+
+def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Task rows and rejected requests from requests already judged."""
     tasks = assign_ids(judged.where(F.col("reason").isNull())).select(
         "request_id", "tenant", "id", F.col("task_type").alias("typ"),
         F.lit(None).cast("string").alias("state"), F.col("received_at").alias("created_at"),

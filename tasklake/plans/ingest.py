@@ -42,7 +42,8 @@ def store_tasks(tasks: DataFrame, rejected: DataFrame, root: str) -> DataFrame:
     Tasks are keyed by id, which is a function of the request, so a rerun or a
     retried request appends nothing twice. Returns the stored tasks.
     """
-    sinks.append_absent(rejected, f"{root}/quarantine/create_request", ["request_id"])
+    sinks.append_absent(rejected, f"{root}/quarantine/create_request", ["request_id"],
+                        returning=False)
     stored = sinks.append_absent(ingest.with_month(tasks), f"{root}/created_task", ["id"],
                                  ["tenant", "month"])
     return stored.select(*TASK_ROW)
@@ -50,6 +51,11 @@ def store_tasks(tasks: DataFrame, rejected: DataFrame, root: str) -> DataFrame:
 
 def ingest_create_requests(spark: SparkSession, source_dir: str,
                            out_dir: str | None = None) -> DataFrame:
-    """Validated task rows with ids for accepted requests, appended by tenant and month."""
-    tasks, rejected = ingest.create_tasks(_requests(spark, source_dir))
+    """Validated task rows with ids for accepted requests, appended by tenant and month.
+
+    The judged requests are checkpointed once, so bodies are parsed once for
+    both the tasks and the quarantine.
+    """
+    judged = ingest.judge_requests(_requests(spark, source_dir)).checkpoint(eager=True)
+    tasks, rejected = ingest.split_judged(judged)
     return store_tasks(tasks, rejected, lake_root(spark, source_dir, out_dir))

@@ -8,6 +8,8 @@ import os
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
+# Version of the stored layout; a new value starts new tables beside the old.
+LAYOUT = "layout1"
 
 
 def configure(spark: SparkSession) -> None:
@@ -49,4 +51,4 @@ def lake_root(spark: SparkSession, source_dir: str, out_dir: str | None = None)
     if out_dir:
         return out_dir.rstrip("/")
     digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/tasklake/{digest}"
+    return f"{shared_dir(spark)}/tasklake/{LAYOUT}/{digest}"

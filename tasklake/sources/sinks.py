@@ -113,17 +113,23 @@ def _touched(stored: DataFrame, df: DataFrame, partition_by: list[str]) -> DataF
 
 
 def append_absent(df: DataFrame, path: str, key: list[str],
-                  partition_by: list[str] | None = None) -> DataFrame:
+                  partition_by: list[str] | None = None, returning: bool = True) -> DataFrame | None:
     """Append the rows of ``df`` whose key is not stored at ``path`` yet.
 
     Keys are compared null-safely, so a rerun on the same input stores nothing
     twice. With ``partition_by`` the rows of one key must always land in the
     same partition (the partition columns derive from the key's row), and only
     the partitions ``df`` touches are read for the comparison, so an append
-    costs what the batch touches rather than the whole table. Returns the whole
-    stored table as read back. One writer per table at a time.
+    costs what the batch touches rather than the whole table. One writer per
+    table at a time.
+
+    With ``returning`` the input is checkpointed once and the stored rows for
+    its keys are returned as read back (on a rerun: the rows stored the first
+    time); otherwise nothing is returned.
     """
     spark = df.sparkSession
+    if returning:
+        df = df.checkpoint(eager=True)
     fresh = df
     if committed(spark, path):
         stored = read_back(spark, path, df.schema)
@@ -136,7 +142,11 @@ def append_absent(df: DataFrame, path: str, key: list[str],
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return read_back(spark, path, df.schema)
+    if not returning:
+        return None
+    back = read_back(spark, path, df.schema)
+    keys = df.select(*key).distinct()
+    return back.join(keys, [back[k].eqNullSafe(keys[k]) for k in key], "left_semi")
 
 
 def write_monthly(df: DataFrame, time_col: str, table_dir: str) -> DataFrame:

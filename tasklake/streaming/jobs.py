@@ -4,7 +4,7 @@ Each job reads a table as a stream of Parquet files, applies the batch
 operators to every micro-batch in ``foreachBatch`` and checkpoints its progress
 under the lake root, so a restart resumes where it stopped. ``foreachBatch``
 may replay a batch after a failure; every sink therefore skips keys it already
-holds (``append_absent``) or replaces whole partitions, and no watermark is
+holds (``append_absent``) or writes a new version folder, and no watermark is
 used: a late row is processed like any other, never dropped.
 
 The ``(spark, source_dir)`` functions run the stream until the available input
@@ -65,9 +65,10 @@ def start_create_tasks(stream: DataFrame, root: str, trigger: dict | None = None
     """Turn creation requests into task rows; rejects go to quarantine."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
         tasks, rejected = ingest.create_tasks(batch.dropDuplicates())
-        sinks.append_absent(rejected, f"{root}/quarantine/create_request", ["request_id"])
+        sinks.append_absent(rejected, f"{root}/quarantine/create_request", ["request_id"],
+                            returning=False)
         sinks.append_absent(ingest.with_month(tasks), f"{root}/created_task", ["id"],
-                            ["tenant", "month"])
+                            ["tenant", "month"], returning=False)
     return _run(stream, handle, f"{root}/_checkpoints/create_tasks", trigger)
 
 
@@ -98,7 +99,7 @@ def start_enqueue(stream: DataFrame, queue: DataFrame, root: str,
     def handle(batch: DataFrame, epoch_id: int) -> None:
         fresh = lc.insert_if_absent(lc.queue_candidates(batch), queue, key)
         rows = lc.as_queue_rows(fresh, F.current_timestamp())
-        sinks.append_absent(rows, f"{root}/stream_enqueued", key)
+        sinks.append_absent(rows, f"{root}/stream_enqueued", key, returning=False)
     return _run(stream, handle, f"{root}/_checkpoints/enqueue", trigger)
 
 
@@ -168,7 +169,8 @@ def start_audit(stream: DataFrame, root: str, userid: str = "scheduler", app: st
     def handle(batch: DataFrame, epoch_id: int) -> None:
         rows = ch.audit_rows(batch, userid, app).withColumn(
             "month", month_label(F.col("executed_at")))
-        sinks.append_absent(rows, f"{root}/stream_audit", ["seq"], ["tenant", "month"])
+        sinks.append_absent(rows, f"{root}/stream_audit", ["seq"], ["tenant", "month"],
+                            returning=False)
     return _run(stream, handle, f"{root}/_checkpoints/audit", trigger)
 
 
@@ -197,7 +199,8 @@ def start_delete_requests(stream: DataFrame, eligible: DataFrame, root: str,
                  .groupBy("tenant", "id", "requested_at").agg(F.min("request_id").alias(
                      "request_id")))
         hits = asked.join(eligible, ["tenant", "id"], "left_semi")
-        sinks.append_absent(hits, f"{root}/delete_log", ["tenant", "id", "requested_at"])
+        sinks.append_absent(hits, f"{root}/delete_log", ["tenant", "id", "requested_at"],
+                            returning=False)
     return _run(stream, handle, f"{root}/_checkpoints/delete_requests", trigger)
 
 

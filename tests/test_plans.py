@@ -48,7 +48,9 @@ def test_versions_are_new_folders_and_appends_skip_stored_keys(spark, out_dir):
     sinks.append_absent(df, f"{out_dir}/a", ["k"])
     more = spark.createDataFrame([(2, "changed"), (3, "c")], "k int, v string")
     stored = sinks.append_absent(more, f"{out_dir}/a", ["k"])
-    assert sorted(map(tuple, stored.collect())) == [(1, "a"), (2, "b"), (3, "c")]
+    assert sorted(map(tuple, stored.collect())) == [(2, "b"), (3, "c")]
+    table = sinks.read_back(spark, f"{out_dir}/a", df.schema)
+    assert sorted(map(tuple, table.collect())) == [(1, "a"), (2, "b"), (3, "c")]
 
 
 def test_appends_compare_only_touched_partitions(spark, out_dir):
@@ -56,7 +58,7 @@ def test_appends_compare_only_touched_partitions(spark, out_dir):
     sinks.append_absent(df, f"{out_dir}/p", ["k"], ["tenant", "month"])
     batch = spark.createDataFrame([(1, "a", "m1"), (3, "a", "m1")], df.schema)
     stored = sinks.append_absent(batch, f"{out_dir}/p", ["k"], ["tenant", "month"])
-    assert sorted(r.k for r in stored.collect()) == [1, 2, 3]
+    assert sorted(r.k for r in stored.collect()) == [1, 3]
     touched = sinks._touched(sinks.read_back(spark, f"{out_dir}/p", df.schema), batch,
                              ["tenant", "month"])
     assert "PartitionFilters: [isnotnull(tenant" in plan_text(touched) or \

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasklake.functions.columns import DEFAULT_AS_OF, month_label, one_month_later, ts, to_instant
+from tasklake.functions.columns import DEFAULT_AS_OF
+from tasklake.operators.layout import months_to_provision, partition_report
 from tasklake.session import configure
 from tasklake.sources.schemas import TASK_COLUMNS
-from tasklake.sources.tables import (created_between, month_bounds, read_table,
-                                     scope_busiest_tenant, scope_tenant as scope)
+from tasklake.sources.tables import (created_between, read_table, scope_busiest_tenant,
+                                     scope_tenant as scope)
 
 RANGE_START = "2026-03-01T00:00:00Z"
 RANGE_END = "2026-05-01T00:00:00Z"
@@ -34,16 +35,6 @@ def scope_tenant(spark: SparkSession, source_dir: str, tenant: str | None = "")
     return scope(task, tenant)
 
 
-def partition_report(df: DataFrame, time_col: str) -> DataFrame:
-    """Per tenant and calendar month holding rows: label, half-open bounds, row count."""
-    label, start, end = month_bounds(F.col(time_col))
-    return (df.where(F.col(time_col).isNotNull())
-            .groupBy("tenant", start.alias("range_start"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select("tenant", month_label(F.col("range_start")).alias("label"), "range_start",
-                    one_month_later(F.col("range_start")).alias("range_end"), "rows"))
-
-
 def partition_report_task(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each tenant's monthly task ranges by creation time, with row counts."""
     return partition_report(_read(spark, source_dir, "task"), "created_at")
@@ -55,18 +46,7 @@ def partition_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def provision_months(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """For every registered tenant, the task and job months to provision.
-
-    These are the month holding ``as_of`` and the next one. The month list is
-    built from the parameter and attached to each tenant with ``explode``.
-    """
-    t = to_instant(as_of)
-    first = t.replace(day=1, hour=0, minute=0, second=0, microsecond=0)
-    second = (first.replace(year=first.year + 1, month=1) if first.month == 12
-              else first.replace(month=first.month + 1))
-    months = [F.struct(F.lit(tbl).alias("table_name"), ts(m).alias("range_start"))
-              for tbl in ("task", "job") for m in (first, second)]
+    """For every registered tenant (each name once), the task and job months to
+    provision: the month holding ``as_of`` and the next one."""
     names = _read(spark, source_dir, "tenant").select(F.col("name").alias("tenant")).distinct()
-    rows = names.select("tenant", F.explode(F.array(*months)).alias("m"))
-    return rows.select("tenant", "m.table_name", month_label(F.col("m.range_start")).alias("label"),
-                       "m.range_start", one_month_later(F.col("m.range_start")).alias("range_end"))
+    return months_to_provision(names, as_of)

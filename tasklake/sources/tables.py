@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tasklake.functions.columns import month_label, month_start, one_month_later, ts, to_instant
+from tasklake.functions.columns import ts, to_instant
 from tasklake.sources.schemas import SCHEMAS
 
 
@@ -83,9 +83,3 @@ def scope_busiest_tenant(df: DataFrame) -> DataFrame:
     bounded whatever the table's size.
     """
     return df.join(F.broadcast(busiest_tenant(df)), "tenant").select(df.columns)
-
-
-def month_bounds(time_col: Column) -> tuple[Column, Column, Column]:
-    """Label, first instant and next month's first instant of a time's month."""
-    start = month_start(time_col)
-    return month_label(time_col), start, one_month_later(start)

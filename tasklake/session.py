@@ -20,9 +20,15 @@ def configure(spark: SparkSession) -> None:
       instant.
     * Parquet timestamps are written as TIMESTAMP_MICROS, which keeps min/max
       statistics usable for filter pushdown (INT96 has none).
+    * ``DataFrame.checkpoint`` writes to the context's checkpoint folder; when
+      the session names ``spark.checkpoint.dir`` but the context has none yet,
+      the context takes the session's folder.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    named = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    if named and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(named)
 
 
 def shared_dir(spark: SparkSession) -> str:

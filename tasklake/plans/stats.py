@@ -70,3 +70,12 @@ def job_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("tasks"), F.sum("n").alias("attempts"),
         F.sum("failed").alias("failed_attempts"), F.sum("unfinished").alias("unfinished_attempts"),
         F.max("n").alias("max_attempts"))
+
+
+def queue_retry_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per tenant, retries value and running flag: distinct queue rows and the
+    oldest ``queued_at`` among them, to spot work that keeps failing or is stuck.
+    """
+    queue = _read(spark, source_dir, "queue").select(*QUEUE_COLUMNS).dropDuplicates()
+    return queue.groupBy("tenant", "retries", "is_running").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("queued_at").alias("oldest_queued_at"))

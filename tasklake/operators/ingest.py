@@ -17,8 +17,6 @@ from tasklake.functions.columns import (RFC3339_PATTERN, TASK_TYPES, month_label
                                         one_month_later, time_sortable_id)
 
 BODY_FIELDS = "task_type STRING, not_before STRING"
-# Rejection reasons, in the order they are tried.
-REASONS = ("malformed", "task_type", "not_before", "horizon")
 
 
 def judge_requests(requests: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ from tasklake.functions.columns import (RFC3339_PATTERN, TASK_TYPES, month_label
                                         one_month_later, time_sortable_id)
 
 BODY_FIELDS = "task_type STRING, not_before STRING"
+# A body that is one JSON object: braces with only JSON white space around them
+# (json_object_keys alone accepts text trailing the object).
+OBJECT_SHAPE = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
 
 
 def judge_requests(requests: DataFrame) -> DataFrame:
@@ -26,7 +29,8 @@ def judge_requests(requests: DataFrame) -> DataFrame:
     text = F.col("_nb_text")
     well_formed = F.coalesce(text.rlike(RFC3339_PATTERN), F.lit(False))
     parsed = (requests
-              .withColumn("_is_object", F.json_object_keys("body").isNotNull())
+              .withColumn("_is_object", F.json_object_keys("body").isNotNull()
+                          & F.coalesce(F.col("body").rlike(OBJECT_SHAPE), F.lit(False)))
               .withColumn("_fields", fields)
               .withColumn("task_type", F.col("_fields.task_type"))
               .withColumn("_nb_text", F.col("_fields.not_before"))

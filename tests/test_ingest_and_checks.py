@@ -33,6 +33,7 @@ def test_bodies_and_their_first_failing_reason(spark):
         '{"task_type":"type_a","not_before":"2026-02-30T02:00:00Z"}',
         '{"task_type":"type_a","not_before":"2026-02-28T10:00:00Z"}',
         '{"task_type":"type_a","not_before":"2026-02-28T10:00:00.000001Z"}',
+        '{"task_type":"type_a"} trailing',
     ])
     assert got[0] == (None, "type_a", None)
     assert got[1] == (None, "type_b", t("2026-02-01T00:00:00"))
@@ -43,6 +44,7 @@ def test_bodies_and_their_first_failing_reason(spark):
     assert [g[0] for g in got[13:17]] == ["not_before"] * 4
     assert got[17] == (None, "type_a", t("2026-02-28T10:00:00"))
     assert got[18][0] == "horizon"
+    assert got[19][0] == "malformed"
 
 
 def test_microseconds_of_the_due_time_are_kept(spark):

@@ -100,3 +100,14 @@ def snapshot(task: DataFrame, queue: DataFrame, as_of, cap: int | None = SNAPSHO
 def image(prefix: str = "") -> Column:
     """The six-column row image of a task as a struct."""
     return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in IMAGE_COLUMNS])
+
+
+def retest_deferred(snapshot: DataFrame, now, into: str = "state") -> DataFrame:
+    """Re-test a stored snapshot's deferred rows at read time ``now``.
+
+    A deferred task turns pending with the clock alone, with no new row to
+    trigger a refresh, so a reader of an older snapshot compares ``not_before``
+    with its own time: deferred rows due by ``now`` read as pending.
+    """
+    due = (F.col("state") == "deferred") & (F.col("not_before") <= as_of_col(now))
+    return snapshot.withColumn(into, F.when(due, F.lit("pending")).otherwise(F.col("state")))

@@ -64,3 +64,8 @@ def test_appends_compare_only_touched_partitions(spark, out_dir):
     assert "PartitionFilters: [isnotnull(tenant" in plan_text(touched) or \
         "tenant IN (a)" in plan_text(touched)
     assert sorted(r.k for r in touched.collect()) == [1, 3]
+
+
+def test_type_filter_reaches_the_scan_through_dedup_and_join(spark, data_root):
+    plan = plan_text(JOBS["filter_tasks"](spark, f"{data_root}/sf0.001"))
+    assert "EqualTo(typ,type_a)" in plan

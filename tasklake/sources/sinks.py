@@ -45,6 +45,13 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path)
 
 
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stored table with its declared schema; empty when nothing was stored yet."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return read_back(spark, path, schema)
+
+
 def clustered(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
     """Group rows by their output folder before a partitioned write.
 

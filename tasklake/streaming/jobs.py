@@ -31,6 +31,15 @@ from tasklake.sources.schemas import QUEUE_COLUMNS, SCHEMAS, TASK_AUDIT, TASK_CO
 from tasklake.sources.tables import read_table
 
 AVAILABLE_NOW = {"availableNow": True}
+_S, _TS, _L = T.StringType(), T.TimestampType(), T.LongType()
+CREATED_TASK = T.StructType(
+    [T.StructField("request_id", _L)]
+    + [f for f in SCHEMAS["task"].fields]
+    + [T.StructField("month", _S)])
+ENQUEUED = T.StructType([SCHEMAS["queue"][c] for c in QUEUE_COLUMNS])
+AUDITED = T.StructType(list(TASK_AUDIT.fields) + [T.StructField("month", _S)])
+DELETE_LOG = T.StructType([T.StructField("tenant", _S), T.StructField("id", _S),
+                           T.StructField("requested_at", _TS), T.StructField("request_id", _L)])
 SNAPSHOT_VERSION = T.StructType(list(SCHEMAS["task"].fields) + [
     T.StructField("as_of", T.TimestampType()), T.StructField("version", T.StringType())])
 
@@ -82,7 +91,7 @@ def stream_create_tasks(spark: SparkSession, source_dir: str, out_dir: str | Non
     _finish(start_create_tasks(stream, root))
     cols = ["request_id", "tenant", "id", "typ", "state", "created_at", "not_before",
             "inactive_since"]
-    return spark.read.parquet(f"{root}/created_task").select(*cols)
+    return sinks.read_stored(spark, f"{root}/created_task", CREATED_TASK).select(*cols)
 
 
 # --- arriving tasks -> queue rows ----------------------------------------------------
@@ -111,7 +120,7 @@ def stream_enqueue(spark: SparkSession, source_dir: str, out_dir: str | None = N
     queue = read_table(spark, "queue", source_dir)
     stream = file_stream(spark, "task", source_dir, glob, files_per_trigger)
     _finish(start_enqueue(stream, queue, root))
-    return spark.read.parquet(f"{root}/stream_enqueued").select(*QUEUE_COLUMNS)
+    return sinks.read_stored(spark, f"{root}/stream_enqueued", ENQUEUED).select(*QUEUE_COLUMNS)
 
 
 # --- change feed -> per-tenant snapshot ----------------------------------------------
@@ -182,7 +191,8 @@ def stream_audit(spark: SparkSession, source_dir: str, out_dir: str | None = Non
     root = lake_root(spark, source_dir, out_dir)
     stream = file_stream(spark, "task_change", source_dir, glob, files_per_trigger)
     _finish(start_audit(stream, root))
-    return spark.read.parquet(f"{root}/stream_audit").select(*TASK_AUDIT.fieldNames())
+    return sinks.read_stored(spark, f"{root}/stream_audit", AUDITED).select(
+        *TASK_AUDIT.fieldNames())
 
 
 # --- delete requests -> soft deletes -------------------------------------------------
@@ -223,7 +233,7 @@ def stream_delete_requests(spark: SparkSession, source_dir: str, as_of=DEFAULT_A
                                   f"{root}/delete_eligible")
     stream = file_stream(spark, "task_request", source_dir, glob, files_per_trigger)
     _finish(start_delete_requests(stream, eligible, root))
-    log = spark.read.parquet(f"{root}/delete_log")
+    log = sinks.read_stored(spark, f"{root}/delete_log", DELETE_LOG)
     first = log.groupBy("tenant", "id").agg(F.min("requested_at").alias("deleted_at"))
     table = sinks.save_version(lc.apply_deletions(task, first), f"{root}/task_stream_deleted")
     return table.join(first.select("tenant", "id"), ["tenant", "id"], "left_semi").select(

@@ -86,3 +86,20 @@ def test_stream_enqueue_matches_insert_if_absent(spark, data_root, out_dir, tmp_
         map(tuple, first.select(*cols).collect()))
     assert again.where("is_running OR retries <> 0 OR queued_at IS NULL").count() == 0
     assert_same(again.select(*cols), duck(src), plans.reference_sql("insert_if_absent"))
+
+
+def test_streams_without_output_return_empty_tables(spark, data_root, out_dir, tmp_path):
+    src = f"{data_root}/sf0.001"
+    stage = tmp_path / "in"
+    stage.mkdir()
+    for other in ("task", "queue"):
+        shutil.copy(f"{src}/{other}.parquet", f"{stage}/{other}.parquet")
+    table = pq.read_table(f"{src}/task_request.parquet")
+    gets = table.filter(pq.read_table(f"{src}/task_request.parquet").column("method").to_numpy()
+                        == "GET")
+    pq.write_table(gets, f"{stage}/task_request_part0.parquet")
+    result = streams.stream_delete_requests(spark, str(stage), out_dir=out_dir,
+                                            glob="task_request_part*.parquet")
+    assert result.count() == 0
+    assert result.columns == ["tenant", "id", "typ", "state", "created_at", "not_before",
+                              "inactive_since"]

@@ -99,7 +99,7 @@ def _judge(rows: DataFrame, errors, warnings, key: list[str]) -> DataFrame:
 
 
 def _load(judged: DataFrame, columns: list[str], root: str, table: str,
-          partition_by: list[str] | None) -> DataFrame:
+          partition_by: list[str] | None, sort_by: list[str]) -> DataFrame:
     """Write refused and warned rows for review and accepted rows to the lake.
 
     The review table holds refused rows (``verdict`` = refused, with the
@@ -114,7 +114,8 @@ def _load(judged: DataFrame, columns: list[str], root: str, table: str,
     review = judged.withColumn("verdict", verdict).where(F.col("verdict").isNotNull())
     sinks.save_version(review, f"{root}/review/{table}", ["verdict"])
     accepted = judged.where(F.size("errors") == 0).select(*columns)
-    return sinks.save_version(accepted, f"{root}/{table}", partition_by).select(*columns)
+    return sinks.save_version(accepted, f"{root}/{table}", partition_by,
+                              sort_by=sort_by).select(*columns)
 
 
 def load_task_exports(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -123,7 +124,7 @@ def load_task_exports(spark: SparkSession, source_dir: str, out_dir: str | None
     judged = _judge(task, qa.task_errors(), qa.task_warnings(), ["tenant", "id", "created_at"])
     judged = judged.withColumn("month", month_label(F.col("created_at")))
     return _load(judged, TASK_COLUMNS + ["month"], lake_root(spark, source_dir, out_dir),
-                 "task", ["tenant", "month"])
+                 "task", ["tenant", "month"], ["id"])
 
 
 def load_queue_exports(spark: SparkSession, source_dir: str,
@@ -138,7 +139,7 @@ def load_queue_exports(spark: SparkSession, source_dir: str,
     errors = qa.queue_errors() + [("task_reference", F.col("has_task").isNull())]
     judged = _judge(linked, errors, None, ["tenant", "task_id", "task_created_at"])
     return _load(judged.drop("has_task"), QUEUE_COLUMNS, lake_root(spark, source_dir, out_dir),
-                 "queue", None)
+                 "queue", None, ["tenant", "task_id"])
 
 
 def load_job_exports(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -147,7 +148,7 @@ def load_job_exports(spark: SparkSession, source_dir: str, out_dir: str | None =
     judged = _judge(job, qa.job_errors(), qa.job_warnings(), ["tenant", "id", "started_at"])
     judged = judged.withColumn("month", month_label(F.col("started_at")))
     return _load(judged, JOB_COLUMNS + ["month"], lake_root(spark, source_dir, out_dir),
-                 "job", ["tenant", "month"])
+                 "job", ["tenant", "month"], ["started_at"])
 
 
 def check_job_references(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -62,10 +62,19 @@ def clustered(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
-def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version folder under ``table_dir``; returns its path."""
+def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None,
+                  sort_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version folder under ``table_dir``; returns its path.
+
+    ``sort_by`` orders rows within each written file, so Parquet min/max
+    statistics let range filters on those columns skip row groups (task ids
+    begin with their creation time, so sorting by id also clusters by time).
+    """
     path = f"{table_dir.rstrip('/')}/{version_name()}"
-    writer = clustered(df, partition_by).write.mode("errorifexists")
+    out = clustered(df, partition_by)
+    if sort_by:
+        out = out.sortWithinPartitions(*(partition_by or []), *sort_by)
+    writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -88,10 +97,11 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     return [path for path in paths if committed(spark, path)]
 
 
-def save_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> DataFrame:
+def save_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None,
+                 sort_by: list[str] | None = None) -> DataFrame:
     """Write a new version and return it as read back from storage."""
     spark = df.sparkSession
-    path = write_version(df, table_dir, partition_by)
+    path = write_version(df, table_dir, partition_by, sort_by)
     return read_back(spark, path, df.schema)
 
 
@@ -160,4 +170,4 @@ def write_monthly(df: DataFrame, time_col: str, table_dir: str) -> DataFrame:
     """Write rows by tenant and the month label of ``time_col`` (y2026m03) as a
     new version; returns the stored rows with their ``month``."""
     labelled = df.withColumn("month", month_label(F.col(time_col)))
-    return save_version(labelled, table_dir, ["tenant", "month"])
+    return save_version(labelled, table_dir, ["tenant", "month"], ["id"])

@@ -142,7 +142,8 @@ def start_snapshot(stream: DataFrame, task: DataFrame, queue: DataFrame, root: s
         version = f"v{epoch_id:012d}-{sinks.version_name()}"
         snap = st.snapshot(t, q, as_of, cap).select(*TASK_COLUMNS,
                                                     st.as_of_col(as_of).alias("as_of"))
-        (sinks.clustered(snap, ["tenant"]).write.mode("errorifexists").partitionBy("tenant")
+        (sinks.clustered(snap, ["tenant"]).sortWithinPartitions("tenant", "id")
+         .write.mode("errorifexists").partitionBy("tenant")
          .parquet(f"{root}/stream_snapshot/version={version}"))
     return _run(stream, handle, f"{root}/_checkpoints/snapshot", trigger)
 

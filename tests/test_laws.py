@@ -6,6 +6,8 @@ import math
 from collections import defaultdict
 
 import duckdb
+from hypothesis import given, settings
+from hypothesis import strategies as hs
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -113,6 +115,32 @@ def test_page_walk_follows_the_anchors(spark):
     assert got == walked
 
 
+def _naive_pages(listed, reqs):
+    """Each request answered by sorting its tenant's filtered rows in Python."""
+    out = {}
+    for rid, tenant, typ, state, anchor, per_page, _ in reqs:
+        bad = (typ not in (None, "type_a", "type_b", "type_c")
+               or state not in (None, "created", "pending", "deferred", "deleted", "processing",
+                                "failed", "done")
+               or (anchor is not None and len(anchor.split("-")) != 5)
+               or (per_page is not None and per_page < 0))
+        if bad:
+            out[rid] = ("rejected", None, None, None)
+            continue
+        n = min(max(10 if per_page is None else per_page, 1), 100)
+        want = sorted((i for (tn, i, ty, s) in listed if tn == tenant
+                       and (typ is None or ty == typ) and (state is None or s == state)
+                       and (anchor is None or i < anchor.lower())), reverse=True)[:n]
+        out[rid] = ("ok", want, want[-1] if len(want) == n else None, n)
+    return out
+
+
+def _answers(spark, snap, reqs):
+    got = listing.list_pages(snap, list_requests(spark, reqs)).collect()
+    return {r.request_id: (r.outcome, None if r.tasks is None else [x.id for x in r.tasks],
+                           r.anchor, r.per_page) for r in got}
+
+
 def test_list_pages_equal_a_naive_listing(spark):
     rows = [("a", tid(i), ["type_a", "type_b", "type_c"][i % 3], None if i % 4 else "done", C,
              None, None if i % 4 else C) for i in range(120)]
@@ -126,25 +154,28 @@ def test_list_pages_equal_a_naive_listing(spark):
             (9, "a", None, None, None, 0, C), (10, "b", None, "created", tid(503).upper(), 2, C),
             (11, "b", None, None, None, 5, C), (12, "c", None, None, None, None, C),
             (13, "a", "type_b", "done", tid(60), 100, C)]
-    got = {r.request_id: r for r in listing.list_pages(snap, list_requests(spark, reqs)).collect()}
     listed = [(r.tenant, r.id, r.typ, r.state) for r in snap.collect()]
-    for rid, tenant, typ, state, anchor, per_page, _ in reqs:
-        r = got[rid]
-        bad = (typ not in (None, "type_a", "type_b", "type_c")
-               or state not in (None, "created", "pending", "deferred", "deleted", "processing",
-                                "failed", "done")
-               or (anchor is not None and len(anchor.split("-")) != 5)
-               or (per_page is not None and per_page < 0))
-        if bad:
-            assert (r.outcome, r.tasks, r.anchor, r.per_page) == ("rejected", None, None, None)
-            continue
-        n = min(max(10 if per_page is None else per_page, 1), 100)
-        want = sorted((i for (tn, i, ty, s) in listed if tn == tenant
-                       and (typ is None or ty == typ) and (state is None or s == state)
-                       and (anchor is None or i < anchor.lower())), reverse=True)[:n]
-        assert [x.id for x in r.tasks] == want, rid
-        assert r.anchor == (want[-1] if len(want) == n else None)
-        assert r.per_page == n and r.outcome == "ok"
+    assert _answers(spark, snap, reqs) == _naive_pages(listed, reqs)
+
+
+@settings(max_examples=3, deadline=None)
+@given(hs.lists(hs.tuples(hs.sampled_from(["a", "b"]), hs.integers(0, 400),
+                          hs.sampled_from(["type_a", "type_b"]),
+                          hs.sampled_from([None, "done", "failed"])),
+                min_size=1, max_size=300, unique_by=lambda r: (r[0], r[1])),
+       hs.lists(hs.tuples(hs.sampled_from(["a", "b", "c"]),
+                          hs.sampled_from([None, "type_a", "type_b"]),
+                          hs.sampled_from([None, "created", "done", "failed"]),
+                          hs.one_of(hs.none(), hs.integers(0, 401)),
+                          hs.sampled_from([None, 1, 3, 10, 100])),
+                min_size=1, max_size=25))
+def test_random_list_pages_equal_a_naive_listing(spark, task_rows, request_rows):
+    rows = [(t, tid(i), ty, s, C, None, C if s else None) for t, i, ty, s in task_rows]
+    snap = st.snapshot(tasks(spark, rows), empty_queue(spark), AS_OF)
+    reqs = [(k, t, ty, s, None if a is None else tid(a), n, C)
+            for k, (t, ty, s, a, n) in enumerate(request_rows)]
+    listed = [(r.tenant, r.id, r.typ, r.state) for r in snap.collect()]
+    assert _answers(spark, snap, reqs) == _naive_pages(listed, reqs)
 
 
 def test_approx_distinct_ids_within_five_percent(spark, data_root):

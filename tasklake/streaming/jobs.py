@@ -58,6 +58,7 @@ def file_stream(spark: SparkSession, name: str, path: str, glob: str | None = No
 
 
 def _run(stream: DataFrame, handle, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    configure(stream.sparkSession)
     return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or AVAILABLE_NOW)).start())
 

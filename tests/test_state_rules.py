@@ -182,3 +182,25 @@ def test_single_page_and_its_envelope(spark):
     assert anchors == [tid(2), tid(0), None]
     assert listing.list_page(states, per_page=1000).count() == 4
     assert listing.list_page(states, per_page=0).count() == 1
+
+
+def test_delete_job_writes_the_updated_task_table(spark, data_root, out_dir):
+    from tasklake.plans import lifecycle as jobs
+    from tasklake.sources import sinks
+    from tasklake.sources.schemas import TASK
+    from tasklake.sources.tables import read_table
+
+    folder = f"{data_root}/odd"
+    outcomes = jobs.serve_delete_requests(spark, folder, out_dir=out_dir)
+    deleted = {(r.tenant, r.task_id.lower()): r.inactive_since
+               for r in outcomes.where("outcome = 'deleted'").collect()}
+    stored = sinks.read_back(spark, sinks.latest_version(spark, f"{out_dir}/task_deleted"), TASK)
+    before = read_table(spark, "task", folder).dropDuplicates()
+    assert stored.count() == before.count()
+    changed = stored.select(*before.columns).exceptAll(before).collect()
+    assert {(r.tenant, r.id) for r in changed} <= set(deleted)
+    for r in changed:
+        assert r.state == "deleted" and r.inactive_since == deleted[(r.tenant, r.id)]
+    hit = stored.where(F.struct("tenant", "id").isin(
+        [F.struct(F.lit(t), F.lit(i)) for t, i in list(deleted)[:50]]))
+    assert hit.where("state <> 'deleted'").count() == 0

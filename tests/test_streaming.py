@@ -103,3 +103,12 @@ def test_streams_without_output_return_empty_tables(spark, data_root, out_dir, t
     assert result.count() == 0
     assert result.columns == ["tenant", "id", "typ", "state", "created_at", "not_before",
                               "inactive_since"]
+
+
+def test_batch_and_stream_ingest_agree(spark, data_root, out_dir):
+    from tasklake.plans import ingest as batch
+
+    src = f"{data_root}/sf0.001"
+    stored = batch.ingest_create_requests(spark, src, out_dir=out_dir)
+    streamed = streams.stream_create_tasks(spark, src, out_dir=out_dir)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, streamed.collect()))

@@ -69,3 +69,17 @@ def test_appends_compare_only_touched_partitions(spark, out_dir):
 def test_type_filter_reaches_the_scan_through_dedup_and_join(spark, data_root):
     plan = plan_text(JOBS["filter_tasks"](spark, f"{data_root}/sf0.001"))
     assert "EqualTo(typ,type_a)" in plan
+
+
+def test_snapshot_refresh_keeps_earlier_versions_readable(spark, data_root, out_dir):
+    from tasklake.plans import snapshots
+
+    folder = f"{data_root}/sf0.001"
+    first = snapshots.refresh_snapshot(spark, folder, out_dir=out_dir)
+    rows = first.count()
+    snapshots.refresh_snapshot(spark, folder, out_dir=out_dir)
+    versions = sinks.committed_versions(
+        spark, snapshots.snapshot_dir(out_dir, "2026-07-01T00:00:00Z", 1000))
+    assert len(versions) == 2
+    assert first.count() == rows
+    assert first.select("as_of").distinct().count() == 1

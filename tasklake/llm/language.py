@@ -62,7 +62,8 @@ def train(labelled: DataFrame, texts_per_language: int = 500, smoothing: float =
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     labelled = labelled.where("text is not null and lang is not null")
     chosen = labelled.select("doc_id", "lang").withColumn("_place", place).where(F.col("_place") <= texts_per_language)
-    sample = labelled.select("doc_id", "text").join(chosen.select("doc_id", "lang"), "doc_id").select("lang", "text")
+    sample = labelled.select("doc_id", "text").join(
+        F.broadcast(chosen.select("doc_id", "lang")), "doc_id").select("lang", "text")  # a bounded number per class
 
     def count(batches):
         totals: dict[str, np.ndarray] = {}

@@ -119,7 +119,7 @@ def train(docs: DataFrame, labels: DataFrame, texts_per_label: int = 1000) -> Mo
                                       ["quality", "features"])
 
     label = labels.schema["quality"].dataType.simpleString()
-    sample = (docs.where("text is not null").select("doc_id", "text").join(chosen, "doc_id")
+    sample = (docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
               .mapInArrow(measure, f"quality {label}, features array<double>").collect())
     sample.sort(key=lambda r: (r["quality"], r["features"]))
     good, bad = (np.array([r["features"] for r in sample if r["quality"] == q]) for q in (1, 0))

@@ -33,7 +33,7 @@ PASSAGE_WORDS = 48
 STEP = 16
 RANK = 256
 # Features are folded to at most this many dimensions before the decomposition.
-DIMENSIONS = 1 << 15
+DIMENSIONS = 1 << 12
 LEAST_COSINE = 0.5
 SAME_PART, PARAPHRASE_PART, ANSWER_WORDS = 0.8, 0.6, 3
 # Single words that more of the documents have are left to the word pairs.
@@ -90,6 +90,10 @@ class Passages:
         order = np.argsort(place, kind="stable")
         return place[order], number[order]
 
+    def folded(self, numbers: np.ndarray) -> np.ndarray:
+        """The place of a text with these features in the latent space."""
+        return self.weights[numbers].astype(np.float32) @ self.basis[numbers % len(self.basis)]
+
 
 def cut_passages(rows: list) -> Passages:
     """Cut the items (``item_id``, ``text``) into passages; items without words have none."""
@@ -143,10 +147,10 @@ def decompose(spark, passages: Passages, rank: int = RANK, rounds: int = 2, seed
 
     def times(matrix: np.ndarray, back: bool) -> np.ndarray:
         """A'(A M), or (A M)'(A M), where the rows of A are the passages."""
-        shared = spark.sparkContext.broadcast(matrix)
+        shared = spark.sparkContext.broadcast(matrix.astype(np.float32))
 
         def partial(part):
-            out = np.zeros(matrix_shape if back else (matrix_shape[1],) * 2)
+            out = np.zeros(matrix_shape if back else (matrix_shape[1],) * 2, np.float32)
             for number, weight in part:
                 row = weight @ shared.value[number]
                 if back:
@@ -164,8 +168,8 @@ def decompose(spark, passages: Passages, rank: int = RANK, rounds: int = 2, seed
     values, turn = np.linalg.eigh(times(basis, False))
     keep = np.argsort(values)[::-1][:rank]
     basis = (basis @ turn[:, keep]).astype(np.float32)
-    passages.basis = basis[np.arange(len(passages.vocabulary)) % size] * passages.weights[:, None].astype(np.float32)
-    latent = np.array([passages.basis[passages.hits(w, np.array([0, len(w)]))[1]].sum(0) for w in passages.words])
+    passages.basis = basis
+    latent = np.array([passages.folded(passages.hits(w, np.array([0, len(w)]))[1]) for w in passages.words])
     passages.latent = latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
     passages.least_energy = min(float((weight ** 2).sum()) for _, weight in rows)
 
@@ -214,7 +218,7 @@ def _candidates(words: np.ndarray, firsts: np.ndarray, known: Passages):
         at = np.searchsorted(used, near)
         near, at = near[at < len(used)], at[at < len(used)]
         near, at = near[used[at] == near], at[used[at] == near]
-        sums = np.array([known.basis[number[first[a]:ends[a]]].sum(0) for a in at])
+        sums = np.array([known.folded(number[first[a]:ends[a]]) for a in at])
         for i in range(4):
             of = np.searchsorted(near, window + i)
             there = (of < len(near)) & (window + i < last[window])

@@ -17,8 +17,8 @@ smaller id. The documents themselves are the reference:
    their kind and share their anchor with a different block can hold such
    windows. These few are compared window by window.
 
-Blocks are reduced to one row per different block before anything is compared,
-so a passage that stands in a third of all documents costs no more than others.
+Blocks, anchors and windows are reduced to their first document before anything is
+joined, so copies never meet in pairs, however many documents share a passage.
 Hashes of blocks and windows have 128 bits.
 """
 
@@ -114,19 +114,22 @@ def _window_hashes(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame
 
 def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` (exclusive) of runs of repeated words; they may overlap."""
+    found = blocks(docs, window)
+    # Most text stands in one document only. Its anchors go first, before blocks are moved.
+    anchors = found.groupBy("anchor").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+        (F.min("h1") != F.max("h1")).alias("differ")).where("first < last")
+    parsed = found.join(anchors.select("anchor", "first", "differ"), "anchor").where("differ or doc_id > first").checkpoint()
     key = ["anchor", "h1", "h2"]
-    found = blocks(docs, window).checkpoint()
-    index = found.groupBy(*key).agg(F.min("doc_id").alias("first"))
-    shared = index.groupBy("anchor").count().where("count > 1").select("anchor")
-    parsed = found.join(index, key)
-    copied = parsed.where("doc_id > first").select(
+    index = parsed.where("differ").groupBy(*key).agg(F.min("doc_id").alias("first"))
+    factors = parsed.where("differ").drop("first").join(index, key).select("doc_id", "start", "windows", "first").checkpoint()
+    copied = parsed.where("not differ").select("doc_id", "start", "windows").union(
+        factors.where("doc_id > first").select("doc_id", "start", "windows"))
+    single = _window_hashes(docs, factors.where("doc_id = first"), window)
+    earliest = single.groupBy("w1", "w2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    partly = single.join(earliest, ["w1", "w2"]).where("doc_id > first").select("doc_id", "start", F.lit(1).alias("windows"))
+    return copied.union(partly).select(
         "doc_id", "start", (F.col("start") + F.col("windows") + F.lit(window - 1)).alias("end"))
-    edges = parsed.where("doc_id = first").join(shared, "anchor", "left_semi").select("doc_id", "start", "windows")
-    single = _window_hashes(docs, edges, window).checkpoint()
-    earliest = single.groupBy("w1", "w2").agg(F.min("doc_id").alias("first"))
-    partly = single.join(earliest, ["w1", "w2"]).where("doc_id > first").select(
-        "doc_id", "start", (F.col("start") + F.lit(window)).alias("end"))
-    return copied.union(partly)
 
 
 def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:

@@ -94,9 +94,9 @@ def fit(good: np.ndarray, bad: np.ndarray, share_bad: float, pairs: int = 50_000
     strengths = np.concatenate([bad, good]) @ (weights / scale)
     parts = np.concatenate([np.full(len(bad), share_bad / len(bad)), np.full(len(good), (1 - share_bad) / len(good))])
     order = np.argsort(strengths)
-    at = int(np.searchsorted(np.cumsum(parts[order]), share_bad))
-    around = strengths[order][max(0, at - 1):at + 1]
-    return Model(weights / scale, float(around.mean()))
+    # Between the last text that is turned down and the first that is not.
+    last = int(np.searchsorted(np.cumsum(parts[order]), share_bad - 1e-9))
+    return Model(weights / scale, float(strengths[order][last:last + 2].mean()))
 
 
 def train(docs: DataFrame, labels: DataFrame, texts_per_label: int = 1000) -> Model:

@@ -198,5 +198,6 @@ def extract(pages: DataFrame) -> DataFrame:
                 yield pa.record_batch([part.column("page_id"), part.column("url"), pa.array(texts, pa.string())],
                                       ["page_id", "url", "text"])
 
-    return (hosted.join(site_templates(hosted), "_host", "left")
+    # The templates are stored first, so that Spark can split the pages of a hot host.
+    return (hosted.join(site_templates(hosted).checkpoint(), "_host", "left")
             .mapInArrow(read, pages.select("page_id", "url").schema.add("text", "string")))

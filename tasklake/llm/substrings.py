@@ -29,7 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasklake.llm.text import U64, RollingHash, column_bytes, slices, span_hashes, word_bounds
+from tasklake.llm.text import (U64, RollingHash, column_bytes, shuffles_removed, slices, span_hashes,
+                                word_bounds)
 
 ANCHOR_WORDS = 8
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
@@ -114,19 +115,21 @@ def _window_hashes(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame
 
 def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` (exclusive) of runs of repeated words; they may overlap."""
-    found = blocks(docs, window)
-    # Most text stands in one document only. Its anchors go first, before blocks are moved.
-    anchors = found.groupBy("anchor").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
-        (F.min("h1") != F.max("h1")).alias("differ")).where("first < last")
-    parsed = found.join(anchors.select("anchor", "first", "differ"), "anchor").where("differ or doc_id > first").checkpoint()
-    key = ["anchor", "h1", "h2"]
-    index = parsed.where("differ").groupBy(*key).agg(F.min("doc_id").alias("first"))
-    factors = parsed.where("differ").drop("first").join(index, key).select("doc_id", "start", "windows", "first").checkpoint()
-    copied = parsed.where("not differ").select("doc_id", "start", "windows").union(
-        factors.where("doc_id > first").select("doc_id", "start", "windows"))
-    single = _window_hashes(docs, factors.where("doc_id = first"), window)
-    earliest = single.groupBy("w1", "w2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    with shuffles_removed(docs.sparkSession):
+        found = blocks(docs, window)
+        # What is joined below is stored first, so that Spark can split the rows of a hot key.
+        # Most text stands in one document only. Its anchors go first, before blocks are moved.
+        anchors = found.groupBy("anchor").agg(
+            F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+            (F.min("h1") != F.max("h1")).alias("differ")).where("first < last").checkpoint()
+        parsed = found.join(anchors.select("anchor", "first", "differ"), "anchor").where("differ or doc_id > first").checkpoint()
+        key = ["anchor", "h1", "h2"]
+        index = parsed.where("differ").groupBy(*key).agg(F.min("doc_id").alias("first")).checkpoint()
+        factors = parsed.where("differ").drop("first").join(index, key).select("doc_id", "start", "windows", "first").checkpoint()
+        copied = parsed.where("not differ").select("doc_id", "start", "windows").union(
+            factors.where("doc_id > first").select("doc_id", "start", "windows"))
+        single = _window_hashes(docs, factors.where("doc_id = first"), window).checkpoint()
+        earliest = single.groupBy("w1", "w2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").checkpoint()
     partly = single.join(earliest, ["w1", "w2"]).where("doc_id > first").select("doc_id", "start", F.lit(1).alias("windows"))
     return copied.union(partly).select(
         "doc_id", "start", (F.col("start") + F.col("windows") + F.lit(window - 1)).alias("end"))

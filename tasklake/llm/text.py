@@ -7,6 +7,8 @@ are found on the encoded bytes of a whole Arrow column at once.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,8 @@ BATCH_ROWS = 256
 # Texts are processed in slices of about this many bytes.
 SLICE_BYTES = 1 << 19
 
+_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 U64 = np.uint64
 
 
@@ -30,6 +34,21 @@ def prepare(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession):
+    """Remove the shuffle files of every job within as soon as it is done.
+
+    For steps that end in a checkpoint. Without it, files of finished steps stay on
+    disk until the driver collects its garbage.
+    """
+    before = spark.conf.get(_CLEANUP_CONF)
+    spark.conf.set(_CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_CONF, before)
+
+
 def read(spark: SparkSession, location: str, table: str, *columns: str) -> DataFrame:
     """The named columns of ``<location>/<table>.parquet``."""
     prepare(spark)

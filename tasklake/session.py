@@ -20,12 +20,14 @@ def configure(spark: SparkSession) -> None:
       instant.
     * Parquet timestamps are written as TIMESTAMP_MICROS, which keeps min/max
       statistics usable for filter pushdown (INT96 has none).
+    * Limits per group apply before the shuffle, however large the limit is.
     * ``DataFrame.checkpoint`` writes to the context's checkpoint folder; when
       the session names ``spark.checkpoint.dir`` but the context has none yet,
       the context takes the session's folder.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", str(2**31 - 1))
     named = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if named and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(named)
@@ -47,6 +49,11 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _absolute(location: str) -> str:
+    """A local path made absolute; a location with a scheme only loses trailing slashes."""
+    return location.rstrip("/") if "://" in location else os.path.abspath(location)
+
+
 def lake_root(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> str:
     """Where the jobs for one source folder write their tables.
 
@@ -56,5 +63,5 @@ def lake_root(spark: SparkSession, source_dir: str, out_dir: str | None = None)
     """
     if out_dir:
         return out_dir.rstrip("/")
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(_absolute(source_dir).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/tasklake/{LAYOUT}/{digest}"

@@ -105,27 +105,17 @@ def save_version(df: DataFrame, table_dir: str, partition_by: list[str] | None =
     return read_back(spark, path, df.schema)
 
 
-# Above this many partition values touched by one append, the skip of stored
-# keys reads the whole table instead of the touched partitions.
-PRUNE_LIMIT = 10000
-
-
 def _touched(stored: DataFrame, df: DataFrame, partition_by: list[str]) -> DataFrame:
-    """Stored rows limited to the partition values ``df`` writes to.
+    """Stored rows limited to the range of partition values that ``df`` writes to.
 
-    Only the distinct partition values (a few per batch) reach the driver, to
-    become a partition filter; past ``PRUNE_LIMIT`` values the whole table is
-    compared.
+    One row with the least and greatest value of each partition column reaches the
+    driver, to become a partition filter, however many partitions there are.
     """
-    values = df.select(*partition_by).distinct().limit(PRUNE_LIMIT + 1).collect()
-    if len(values) > PRUNE_LIMIT:
-        return stored
-    for i, c in enumerate(partition_by):
-        wanted = sorted({v[i] for v in values if v[i] is not None})
-        cond = F.col(c).isin(*wanted) if wanted else F.lit(False)
-        if any(v[i] is None for v in values):
-            cond = cond | F.col(c).isNull()
-        stored = stored.where(cond)
+    ends = df.agg(*[f(c).alias(f"{c}_{i}") for c in partition_by
+                    for i, f in enumerate((F.min, F.max, lambda x: F.bool_or(F.col(x).isNull())))]).first()
+    for c in partition_by:
+        inside = F.col(c).between(ends[f"{c}_0"], ends[f"{c}_1"])
+        stored = stored.where(inside | F.col(c).isNull() if ends[f"{c}_2"] else inside)
     return stored
 
 
@@ -148,7 +138,8 @@ def append_absent(df: DataFrame, path: str, key: list[str],
     if returning:
         df = df.checkpoint(eager=True)
     fresh = df
-    if committed(spark, path):
+    # Rows of an append that was cut short count as stored, whatever markers it left.
+    if exists(spark, path):
         stored = read_back(spark, path, df.schema)
         if partition_by:
             stored = _touched(stored, df, partition_by)
@@ -162,6 +153,8 @@ def append_absent(df: DataFrame, path: str, key: list[str],
     if not returning:
         return None
     back = read_back(spark, path, df.schema)
+    if partition_by:
+        back = _touched(back, df, partition_by)
     keys = df.select(*key).distinct()
     return back.join(keys, [back[k].eqNullSafe(keys[k]) for k in key], "left_semi")
 

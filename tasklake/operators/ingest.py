@@ -1,8 +1,8 @@
 """Task-creation requests: parse, validate, assign ids, build task rows.
 
 A request body is JSON with a required ``task_type`` and an optional
-``not_before``. Parsing stays JVM-side: ``json_object_keys`` tells a JSON
-object from anything else, ``from_json`` extracts both fields as text (so a
+``not_before``. Parsing stays JVM-side: a strict parser tells a JSON object
+from anything else, ``from_json`` extracts both fields as text (so a
 number or a bare date is never coerced into a time), and the due time must be
 RFC 3339 with seconds and an offset before it is cast. Keys are
 case-sensitive and unknown fields are ignored.
@@ -10,18 +10,36 @@ case-sensitive and unknown fields are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasklake.functions.columns import (RFC3339_PATTERN, TASK_TYPES, month_label,
                                         one_month_later, time_sortable_id)
 
 BODY_FIELDS = "task_type STRING, not_before STRING"
-# A body that is one JSON object: braces with only JSON white space around them
-# (json_object_keys alone accepts text trailing the object).
 OBJECT_SHAPE = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
 
 
+def is_json_object() -> Column:
+    """Whether ``body`` is exactly one JSON object, read strictly.
+
+    The parser ignores what follows a value, so the body has to be the only
+    element of an array and the only field of an object. An object that repeats a
+    key is refused.
+    """
+    strict = [F.try_parse_json(F.concat(F.lit(a), F.col("body"), F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"b":', "}"))]
+    return F.coalesce(F.col("body").rlike(OBJECT_SHAPE) & strict[0] & strict[1], F.lit(False))
+
+
+def instant(text: Column) -> Column:
+    """The instant that an RFC 3339 time names, with any offset up to 23:59; null for impossible dates."""
+    local = F.concat(F.regexp_replace(F.upper(text), r"(Z|[+-]\d{2}:\d{2})$", ""), F.lit("Z")).try_cast("timestamp")
+    sign = F.when(F.substring(text, -6, 1) == "-", -1).otherwise(1)
+    hours, minutes = (F.coalesce(F.regexp_extract(text, r"[+-](\d{2}):(\d{2})$", i).try_cast("int"), F.lit(0)) for i in (1, 2))
+    offset = F.make_dt_interval(F.lit(0), sign * hours, sign * minutes)
+    return F.when((hours <= 23) & (minutes <= 59), local - offset)
+
+
 def judge_requests(requests: DataFrame) -> DataFrame:
     """Add ``task_type``, ``not_before`` (UTC instant) and the first ``reason``
     the request fails, null when it can become a task."""
@@ -29,13 +47,11 @@ def judge_requests(requests: DataFrame) -> DataFrame:
     text = F.col("_nb_text")
     well_formed = F.coalesce(text.rlike(RFC3339_PATTERN), F.lit(False))
     parsed = (requests
-              .withColumn("_is_object", F.json_object_keys("body").isNotNull()
-                          & F.coalesce(F.col("body").rlike(OBJECT_SHAPE), F.lit(False)))
+              .withColumn("_is_object", is_json_object())
               .withColumn("_fields", fields)
               .withColumn("task_type", F.col("_fields.task_type"))
               .withColumn("_nb_text", F.col("_fields.not_before"))
-              .withColumn("not_before", F.when(well_formed, F.expr(
-                  "try_cast(upper(_nb_text) AS TIMESTAMP)"))))
+              .withColumn("not_before", F.when(well_formed, instant(text))))
     bad_time = text.isNotNull() & F.col("not_before").isNull()
     reason = (F.when(~F.col("_is_object"), F.lit("malformed"))
               .when(~F.coalesce(F.col("task_type").isin(*TASK_TYPES), F.lit(False)),

@@ -63,3 +63,6 @@ QUEUE_COLUMNS = ["tenant", "task_id", "task_created_at", "not_before", "queued_a
                  "is_running", "retries"]
 JOB_COLUMNS = ["tenant", "id", "task", "started_at", "finished_at", "state"]
 IMAGE_COLUMNS = [f.name for f in TASK_IMAGE.fields]
+
+# Queue rows that the jobs add themselves.
+ENQUEUED = T.StructType([SCHEMAS["queue"][c] for c in QUEUE_COLUMNS])

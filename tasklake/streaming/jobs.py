@@ -27,7 +27,7 @@ from tasklake.operators import lifecycle as lc
 from tasklake.operators import state as st
 from tasklake.session import configure, lake_root
 from tasklake.sources import sinks
-from tasklake.sources.schemas import QUEUE_COLUMNS, SCHEMAS, TASK_AUDIT, TASK_COLUMNS
+from tasklake.sources.schemas import ENQUEUED, QUEUE_COLUMNS, SCHEMAS, TASK_AUDIT, TASK_COLUMNS
 from tasklake.sources.tables import read_table
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -36,7 +36,6 @@ CREATED_TASK = T.StructType(
     [T.StructField("request_id", _L)]
     + [f for f in SCHEMAS["task"].fields]
     + [T.StructField("month", _S)])
-ENQUEUED = T.StructType([SCHEMAS["queue"][c] for c in QUEUE_COLUMNS])
 AUDITED = T.StructType(list(TASK_AUDIT.fields) + [T.StructField("month", _S)])
 DELETE_LOG = T.StructType([T.StructField("tenant", _S), T.StructField("id", _S),
                            T.StructField("requested_at", _TS), T.StructField("request_id", _L)])
@@ -102,14 +101,14 @@ def start_enqueue(stream: DataFrame, queue: DataFrame, root: str,
     """Queue every arriving open task once per key, skipping keys already queued.
 
     The whole micro-batch is enqueued: a row held back by a limit would never
-    arrive again.
+    arrive again. Rows go to the same table as those of the batch job.
     """
     key = ["tenant", "task_id", "task_created_at"]
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         fresh = lc.insert_if_absent(lc.queue_candidates(batch), queue, key)
         rows = lc.as_queue_rows(fresh, F.current_timestamp())
-        sinks.append_absent(rows, f"{root}/stream_enqueued", key, returning=False)
+        sinks.append_absent(rows, f"{root}/enqueued", key, returning=False)
     return _run(stream, handle, f"{root}/_checkpoints/enqueue", trigger)
 
 
@@ -121,7 +120,7 @@ def stream_enqueue(spark: SparkSession, source_dir: str, out_dir: str | None = N
     queue = read_table(spark, "queue", source_dir)
     stream = file_stream(spark, "task", source_dir, glob, files_per_trigger)
     _finish(start_enqueue(stream, queue, root))
-    return sinks.read_stored(spark, f"{root}/stream_enqueued", ENQUEUED).select(*QUEUE_COLUMNS)
+    return sinks.read_stored(spark, f"{root}/enqueued", ENQUEUED).select(*QUEUE_COLUMNS)
 
 
 # --- change feed -> per-tenant snapshot ----------------------------------------------

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tasklake.functions.columns import DEFAULT_AS_OF
 from tasklake.operators.layout import months_to_provision, partition_report
 from tasklake.session import configure
-from tasklake.sources.schemas import TASK_COLUMNS
-from tasklake.sources.tables import (created_between, read_table, scope_busiest_tenant,
+from tasklake.sources.schemas import SCHEMAS, TASK_COLUMNS
+from tasklake.sources.tables import (created_between, read_monthly, read_table, scope_busiest_tenant,
                                      scope_tenant as scope)
 
+# Stands for the busiest tenant; equal to no tenant's name.
+BUSIEST = object()
 RANGE_START = "2026-03-01T00:00:00Z"
 RANGE_END = "2026-05-01T00:00:00Z"
 
@@ -22,15 +24,22 @@ def _read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def read_table_range(spark: SparkSession, source_dir: str, start=RANGE_START,
-                     end=RANGE_END) -> DataFrame:
-    """Stored task rows created in ``[start, end)``, repeats kept, typed as declared."""
+                     end=RANGE_END, monthly_dir: str | None = None) -> DataFrame:
+    """Stored task rows created in ``[start, end)``, repeats kept, typed as declared.
+
+    With ``monthly_dir``, a version of the task table stored by tenant and month,
+    rows come from there and folders of other months are never opened.
+    """
+    if monthly_dir:
+        configure(spark)
+        return read_monthly(spark, monthly_dir, SCHEMAS["task"], start, end).select(*TASK_COLUMNS)
     return created_between(_read(spark, source_dir, "task"), start, end).select(*TASK_COLUMNS)
 
 
-def scope_tenant(spark: SparkSession, source_dir: str, tenant: str | None = "") -> DataFrame:
+def scope_tenant(spark: SparkSession, source_dir: str, tenant: str | None = BUSIEST) -> DataFrame:
     """Stored task rows of one tenant; by default the busiest; ``None`` keeps all."""
     task = _read(spark, source_dir, "task").select(*TASK_COLUMNS)
-    if tenant == "":
+    if tenant is BUSIEST:
         return scope_busiest_tenant(task)
     return scope(task, tenant)
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasklake.functions.columns import month_label, to_instant
+from tasklake.functions.columns import month_label
 from tasklake.sources import sinks
 from tasklake.sources.schemas import SCHEMAS
 from tasklake.sources.tables import month_labels_between
@@ -25,17 +25,18 @@ TENANT_TABLES = (("task", "created_at", True), ("job", "started_at", True),
 
 def month_predicates(time_col: str, start, end) -> list[str]:
     """One half-open range predicate per calendar month of ``[start, end)``,
-    plus one for null times so no row is left out."""
-    preds = []
+    plus one for null times and one for all other months, so that every row is
+    read once."""
+    preds, edges = [], []
     for label in month_labels_between(start, end):
         y, m = int(label[1:5]), int(label[6:8])
         ny, nm = (y + 1, 1) if m == 12 else (y, m + 1)
-        preds.append(f"{time_col} >= TIMESTAMPTZ '{y:04d}-{m:02d}-01 00:00:00+00' AND "
-                     f"{time_col} < TIMESTAMPTZ '{ny:04d}-{nm:02d}-01 00:00:00+00'")
+        edges += [f"TIMESTAMPTZ '{y:04d}-{m:02d}-01 00:00:00+00'",
+                  f"TIMESTAMPTZ '{ny:04d}-{nm:02d}-01 00:00:00+00'"]
+        preds.append(f"{time_col} >= {edges[-2]} AND {time_col} < {edges[-1]}")
     preds.append(f"{time_col} IS NULL")
-    first, last = to_instant(start), to_instant(end)
-    preds.append(f"{time_col} < TIMESTAMPTZ '{first.isoformat()}' OR "
-                 f"{time_col} >= TIMESTAMPTZ '{last.isoformat()}'")
+    preds.append(f"{time_col} < {edges[0]} OR {time_col} >= {edges[-1]}" if edges
+                 else f"{time_col} IS NOT NULL")
     return preds
 
 

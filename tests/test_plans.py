@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from tasklake.sources import sinks
 from tests.jobs import JOBS, run
@@ -17,10 +19,20 @@ BATCH_JOBS = sorted(n for n in JOBS if not n.startswith("stream_"))
 def test_no_python_in_the_plan_and_no_single_partition_window(spark, data_root, out_dir, name):
     plan = plan_text(run(name, spark, f"{data_root}/sf0.001", out_dir))
     assert not any(node in plan for node in PYTHON_NODES), name
-    for line in plan.splitlines():
-        if line.lstrip("+- :").startswith("Window") and "windowspecdefinition(" in line:
-            spec = line.split("windowspecdefinition(")[1]
-            assert not spec.startswith(("specifiedwindowframe", "ORDER BY")), line
+    assert not _windows_in_one_partition(plan), name
+
+
+def _windows_in_one_partition(plan: str) -> list[str]:
+    """Window definitions whose first part is already a sort order or the frame."""
+    firsts = [part.split(",")[0] for part in plan.split("windowspecdefinition(")[1:]]
+    return [x for x in firsts if " ASC " in x or " DESC " in x or x.startswith("specifiedwindowframe")]
+
+
+def test_a_window_over_everything_is_noticed(spark):
+    df = spark.range(5)
+    assert _windows_in_one_partition(plan_text(df.withColumn("n", F.row_number().over(Window.orderBy("id")))))
+    assert not _windows_in_one_partition(
+        plan_text(df.withColumn("n", F.row_number().over(Window.partitionBy("id").orderBy("id")))))
 
 
 def test_flagship_limits_each_tenant_before_the_shuffle(spark, data_root):

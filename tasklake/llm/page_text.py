@@ -26,6 +26,8 @@ from tasklake.llm.text import slices
 # A template stands on at least this many different pages of a host, and on this part of them.
 LEAST_PAGES = 4
 LEAST_SHARE = 0.5
+# The pages of a host are dealt to this many groups when they meet its templates.
+SPREAD = 64
 
 _TOKEN = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -198,6 +200,9 @@ def extract(pages: DataFrame) -> DataFrame:
                 yield pa.record_batch([part.column("page_id"), part.column("url"), pa.array(texts, pa.string())],
                                       ["page_id", "url", "text"])
 
-    # The templates are stored first, so that Spark can split the pages of a hot host.
-    return (hosted.join(site_templates(hosted).checkpoint(), "_host", "left")
+    # A host may have a third of all pages, so they are spread and its few templates repeated.
+    spread = hosted.withColumn("_group", F.pmod(F.xxhash64("page_id", "url"), F.lit(SPREAD)))
+    templates = site_templates(hosted).withColumn(
+        "_group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    return (spread.join(templates, ["_host", "_group"], "left")
             .mapInArrow(read, pages.select("page_id", "url").schema.add("text", "string")))

@@ -15,12 +15,14 @@ is processed (``availableNow``) and return the sink as read back. The
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tasklake.functions.columns import DEFAULT_AS_OF, DEFAULT_PROTECTED, month_label
+from tasklake.functions.columns import DEFAULT_AS_OF, DEFAULT_PROTECTED, month_label, to_instant
 from tasklake.operators import changes as ch
 from tasklake.operators import ingest
 from tasklake.operators import lifecycle as lc
@@ -38,9 +40,13 @@ CREATED_TASK = T.StructType(
     + [T.StructField("month", _S)])
 AUDITED = T.StructType(list(TASK_AUDIT.fields) + [T.StructField("month", _S)])
 DELETE_LOG = T.StructType([T.StructField("tenant", _S), T.StructField("id", _S),
-                           T.StructField("requested_at", _TS), T.StructField("request_id", _L)])
+                           T.StructField("requested_at", _TS), T.StructField("request_id", _L),
+                           T.StructField("month", _S)])
 SNAPSHOT_VERSION = T.StructType(list(SCHEMAS["task"].fields) + [
     T.StructField("as_of", T.TimestampType()), T.StructField("version", T.StringType())])
+SNAPSHOT_TENANTS = T.StructType([T.StructField("tenant", _S), T.StructField("version", _S)])
+# A changed tenant's rows are dealt to this many groups.
+TENANT_PARTS = 32
 
 
 def file_stream(spark: SparkSession, name: str, path: str, glob: str | None = None,
@@ -125,37 +131,64 @@ def stream_enqueue(spark: SparkSession, source_dir: str, out_dir: str | None = N
 
 # --- change feed -> per-tenant snapshot ----------------------------------------------
 
-def start_snapshot(stream: DataFrame, task: DataFrame, queue: DataFrame, root: str, as_of,
+def _snapshot_home(root: str, as_of) -> str:
+    """The folder for the progress and the versions of one ``as_of``; None follows the clock."""
+    return f"{root}/stream_snapshot_at/{'now' if as_of is None else f'{to_instant(as_of):%Y%m%dT%H%M%S%f}'}"
+
+
+def _of_tenants(rows: DataFrame, id_col: str, changed: DataFrame) -> DataFrame:
+    """The rows of the changed tenants.
+
+    Each tenant is dealt to ``TENANT_PARTS`` groups by id, so that a big one does not
+    go to one task when there are too many changed tenants for a broadcast.
+    """
+    parts = changed.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(TENANT_PARTS - 1))))
+    dealt = rows.withColumn("_part", F.pmod(F.hash(id_col), F.lit(TENANT_PARTS)))
+    return dealt.join(parts, ["tenant", "_part"], "left_semi").drop("_part")
+
+
+def start_snapshot(stream: DataFrame, source_dir: str, root: str, as_of=None,
                    cap: int | None = st.SNAPSHOT_CAP, trigger: dict | None = None) -> StreamingQuery:
     """Recompute the snapshot of every tenant that appears in a micro-batch.
 
-    Each micro-batch writes the changed tenants' snapshots as a new version
-    folder (partitioned by tenant, stamped with the batch and ``as_of``); a
-    tenant's current snapshot is its rows in the newest committed version that
-    holds it (``current_snapshot``), so a tenant is replaced as a whole and
-    nothing is ever rewritten in place.
+    Every micro-batch opens the task and queue tables of ``source_dir`` anew and,
+    without ``as_of``, takes the current time, so a long-running stream follows
+    both. It first writes the changed tenants' snapshots as a new version folder,
+    stamped with ``as_of``, and then lists these tenants with their version. The
+    list is what counts: a tenant's current snapshot is its newest listed version,
+    also if that has no rows, and a version that was cut short is never read.
     """
+    home = _snapshot_home(root, as_of)
+
     def handle(batch: DataFrame, epoch_id: int) -> None:
+        now = dt.datetime.now(dt.timezone.utc) if as_of is None else as_of
         changed = batch.select("tenant").distinct()
-        t = task.join(changed, "tenant", "left_semi")
-        q = queue.join(changed, "tenant", "left_semi")
+        task, queue = (read_table(batch.sparkSession, n, source_dir) for n in ("task", "queue"))
         version = f"v{epoch_id:012d}-{sinks.version_name()}"
-        snap = st.snapshot(t, q, as_of, cap).select(*TASK_COLUMNS,
-                                                    st.as_of_col(as_of).alias("as_of"))
+        snap = st.snapshot(_of_tenants(task, "id", changed), _of_tenants(queue, "task_id", changed),
+                           now, cap).select(*TASK_COLUMNS, st.as_of_col(now).alias("as_of"))
         (sinks.clustered(snap, ["tenant"]).sortWithinPartitions("tenant", "id")
          .write.mode("errorifexists").partitionBy("tenant")
-         .parquet(f"{root}/stream_snapshot/version={version}"))
-    return _run(stream, handle, f"{root}/_checkpoints/snapshot", trigger)
+         .parquet(f"{home}/rows/version={version}"))
+        (changed.withColumn("version", F.lit(version))
+         .write.mode("append").parquet(f"{home}/tenants"))
+    return _run(stream, handle, f"{home}/_checkpoint", trigger)
+
 
+def current_snapshot(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per tenant, the rows of its newest snapshot at ``as_of`` (None: of the running clock).
 
-def current_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Per tenant, the rows of the newest committed snapshot version holding it."""
-    paths = sinks.committed_versions(spark, f"{root}/stream_snapshot")
+    Only version folders that are some tenant's newest are opened.
+    """
+    home = _snapshot_home(root, as_of)
+    newest = (sinks.read_stored(spark, f"{home}/tenants", SNAPSHOT_TENANTS)
+              .groupBy("tenant").agg(F.max("version").alias("version")))
+    folders = [f"{home}/rows/version={r['version']}"
+               for r in newest.select("version").distinct().collect()]
+    paths = [folder for folder in folders if sinks.exists(spark, folder)]
     if not paths:
         return spark.createDataFrame([], SCHEMAS["task"]).select(*TASK_COLUMNS)
-    rows = (spark.read.schema(SNAPSHOT_VERSION).option("basePath", f"{root}/stream_snapshot")
-            .parquet(*paths))
-    newest = rows.groupBy("tenant").agg(F.max("version").alias("version"))
+    rows = spark.read.schema(SNAPSHOT_VERSION).option("basePath", f"{home}/rows").parquet(*paths)
     return rows.join(newest, ["tenant", "version"], "left_semi").select(*TASK_COLUMNS)
 
 
@@ -165,10 +198,9 @@ def stream_snapshot(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     """Snapshots at ``as_of`` of the tenants named by the change feed."""
     configure(spark)
     root = lake_root(spark, source_dir, out_dir)
-    task, queue = (read_table(spark, n, source_dir) for n in ("task", "queue"))
     stream = file_stream(spark, "task_change", source_dir, glob, files_per_trigger)
-    _finish(start_snapshot(stream, task, queue, root, as_of))
-    return current_snapshot(spark, root)
+    _finish(start_snapshot(stream, source_dir, root, as_of))
+    return current_snapshot(spark, root, as_of)
 
 
 # --- change feed -> audit trail ------------------------------------------------------
@@ -198,21 +230,34 @@ def stream_audit(spark: SparkSession, source_dir: str, out_dir: str | None = Non
 
 # --- delete requests -> soft deletes -------------------------------------------------
 
-def start_delete_requests(stream: DataFrame, eligible: DataFrame, root: str,
-                          trigger: dict | None = None) -> StreamingQuery:
-    """Log the delete requests that name an eligible (tenant, id).
+def start_delete_requests(stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Log the valid delete requests, to be judged by ``apply_delete_requests``.
 
     The log is keyed by (tenant, id, requested_at), so a replayed request adds
-    nothing; each id's deletion time is the earliest request in the log.
+    nothing. No micro-batch reads the task table.
     """
     def handle(batch: DataFrame, epoch_id: int) -> None:
         asked = (lc.requested_ids(batch).where(F.col("valid"))
-                 .groupBy("tenant", "id", "requested_at").agg(F.min("request_id").alias(
-                     "request_id")))
-        hits = asked.join(eligible, ["tenant", "id"], "left_semi")
-        sinks.append_absent(hits, f"{root}/delete_log", ["tenant", "id", "requested_at"],
-                            returning=False)
-    return _run(stream, handle, f"{root}/_checkpoints/delete_requests", trigger)
+                 .groupBy("tenant", "id", "requested_at").agg(F.min("request_id").alias("request_id"))
+                 .withColumn("month", month_label(F.col("requested_at"))))
+        sinks.append_absent(asked, f"{root}/delete_requested", ["tenant", "id", "requested_at"],
+                            ["month"], returning=False)
+    return _run(stream, handle, f"{root}/_checkpoints/delete_requested", trigger)
+
+
+def apply_delete_requests(task: DataFrame, queue: DataFrame, root: str, as_of,
+                          protected=DEFAULT_PROTECTED) -> DataFrame:
+    """Judge all logged requests at ``as_of`` and write the new task table as a version.
+
+    Each eligible id is deleted at its earliest request. Returns the changed rows.
+    """
+    first = (sinks.read_stored(task.sparkSession, f"{root}/delete_requested", DELETE_LOG)
+             .groupBy("tenant", "id").agg(F.min("requested_at").alias("deleted_at")))
+    eligible = lc.deletion_facts(task, queue, as_of, protected, first).where(F.col("eligible"))
+    deletions = eligible.select("tenant", "id").join(first, ["tenant", "id"]).checkpoint()
+    table = sinks.save_version(lc.apply_deletions(task, deletions), f"{root}/task_stream_deleted",
+                               sort_by=["id"])
+    return table.join(deletions, ["tenant", "id"], "left_semi").select(*TASK_COLUMNS)
 
 
 def stream_delete_requests(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
@@ -221,21 +266,12 @@ def stream_delete_requests(spark: SparkSession, source_dir: str, as_of=DEFAULT_A
                            files_per_trigger: int | None = None) -> DataFrame:
     """Soft deletes from delete requests read as a stream.
 
-    Eligibility is judged once, against the stored task and queue tables at
-    ``as_of``, and stored. When the stream has caught up, the new task table
-    (every row, deleted ones changed) is written as a new version; the rows the
-    requests changed are returned.
+    When the stream has caught up, every logged request is judged against the
+    stored task and queue tables; the rows that the requests changed are returned.
     """
     configure(spark)
     root = lake_root(spark, source_dir, out_dir)
-    task, queue = (read_table(spark, n, source_dir) for n in ("task", "queue"))
-    facts = lc.deletion_facts(task, queue, as_of, protected)
-    eligible = sinks.save_version(facts.where(F.col("eligible")).select("tenant", "id"),
-                                  f"{root}/delete_eligible")
     stream = file_stream(spark, "task_request", source_dir, glob, files_per_trigger)
-    _finish(start_delete_requests(stream, eligible, root))
-    log = sinks.read_stored(spark, f"{root}/delete_log", DELETE_LOG)
-    first = log.groupBy("tenant", "id").agg(F.min("requested_at").alias("deleted_at"))
-    table = sinks.save_version(lc.apply_deletions(task, first), f"{root}/task_stream_deleted")
-    return table.join(first.select("tenant", "id"), ["tenant", "id"], "left_semi").select(
-        *TASK_COLUMNS)
+    _finish(start_delete_requests(stream, root))
+    task, queue = (read_table(spark, n, source_dir) for n in ("task", "queue"))
+    return apply_delete_requests(task, queue, root, as_of, protected)

@@ -14,11 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tasklake.llm.text import slices
+from tasklake.llm.text import slices, some_of_each
 
 BUCKETS = 1 << 15
 UNKNOWN = "und"
@@ -59,11 +59,10 @@ def train(labelled: DataFrame, texts_per_language: int = 500, smoothing: float =
     1,000), chosen by a hash of ``doc_id``. Rows with a null text or language
     teach nothing; without any others the model knows no language.
     """
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     labelled = labelled.where("text is not null and lang is not null")
-    chosen = labelled.select("doc_id", "lang").withColumn("_place", place).where(F.col("_place") <= texts_per_language)
+    chosen = some_of_each(labelled.select("doc_id", "lang"), "lang", texts_per_language)
     sample = labelled.select("doc_id", "text").join(
-        F.broadcast(chosen.select("doc_id", "lang")), "doc_id").select("lang", "text")  # a bounded number per class
+        F.broadcast(chosen), "doc_id").select("lang", "text")  # a bounded number per class
 
     def count(batches):
         totals: dict[str, np.ndarray] = {}

@@ -13,11 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tasklake.llm.text import column_bytes, slices, span_hashes, word_bounds
+from tasklake.llm.text import column_bytes, slices, some_of_each, span_hashes, word_bounds
 
 # A text at the threshold has this score.
 THRESHOLD = 0.7
@@ -108,8 +108,7 @@ def train(docs: DataFrame, labels: DataFrame, texts_per_label: int = 1000) -> Mo
     """
     labels = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality")
     counts = {r["quality"]: r["count"] for r in labels.groupBy("quality").count().collect()}
-    place = F.row_number().over(Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labels.withColumn("_place", place).where(F.col("_place") <= texts_per_label).drop("_place")
+    chosen = some_of_each(labels, "quality", texts_per_label)
 
     def measure(batches):
         for batch in batches:

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,6 +55,19 @@ def read(spark: SparkSession, location: str, table: str, *columns: str) -> DataF
     return spark.read.parquet(f"{location.rstrip('/')}/{table}.parquet").select(*columns)
 
 
+def some_of_each(rows: DataFrame, group: str, most: int) -> DataFrame:
+    """At most ``most`` rows of each group, those whose ``doc_id`` has the least hash.
+
+    Every task forwards at most ``most`` rows of a group. These are ranked in 64 parts
+    first, so that the last ranking reads a bounded number of rows at any input size.
+    """
+    rows = rows.withColumn("_part", F.pmod(F.spark_partition_id(), F.lit(64)))
+    for keys in ([group, "_part"], [group]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id"))
+        rows = rows.withColumn("_place", place).where(F.col("_place") <= most).drop("_place")
+    return rows.drop("_part")
+
+
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts of a column and the offsets of each; null reads as empty."""
     column = column.cast(pa.large_string()).fill_null("")

@@ -2,12 +2,15 @@
 
 What a site puts on its pages by itself, such as menus, notices and footers, is the
 same markup on many of them. So the subtrees of every page are hashed and Spark
-counts, per host, on how many different pages each one stands. Subtrees that stand
-on most pages of a host are deleted. Elements whose tag, role or class says that
-they are no part of the text go too, which covers hosts with few pages.
-
-The text of an article is never taken for a template: paragraphs and headings are
-not deleted for recurring, and copies of a page count as one page.
+counts, per host, around how many different texts each one stands. Subtrees that
+stand around ``LEAST_PAGES`` of them are deleted, however many pages the host has.
+Elements whose tag, role or class says that they are no part of the text go too,
+which covers hosts with few pages.
+
+The text of an article is not taken for a template: paragraphs and headings are
+not deleted for recurring. Pages with the same longest blocks count as one, so
+copies and edited versions of a page do not delete what they share, and a page does
+not count for a subtree that holds nearly all of its text.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from __future__ import annotations
 import html as entities
 import re
 from dataclasses import dataclass
+from itertools import accumulate, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,11 +27,14 @@ from xxhash import xxh64_intdigest
 
 from tasklake.llm.text import slices
 
-# A template stands on at least this many different pages of a host, and on this part of them.
+# A template stands on at least this many different pages of a host.
 LEAST_PAGES = 4
-LEAST_SHARE = 0.5
-# The pages of a host are dealt to this many groups when they meet its templates.
-SPREAD = 64
+# Pages are told apart by this many of their longest blocks.
+TELLING_BLOCKS = 3
+# A page counts for a subtree if the text around it has at least this part of the subtree's length.
+LEAST_AROUND = 0.1
+# The pages with one template are dealt to this many groups when they meet it.
+SPREAD = 16
 
 _TOKEN = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -130,6 +137,12 @@ def main_text(page: str | None, templates: frozenset[int] = frozenset()) -> str:
 
 
 def _text(page: str, elements: list[Element], pieces: list[tuple[int, str]], templates: frozenset[int] = frozenset()) -> str:
+    return " ".join("".join(text for _, text in _kept(page, elements, pieces, templates)).replace("\0", " ").split())
+
+
+def _kept(page: str, elements: list[Element], pieces: list[tuple[int, str]],
+          templates: frozenset[int] = frozenset()) -> list[tuple[int, str]]:
+    """The pieces that belong to the page's text, and all edges of blocks."""
     aside = [False] * len(elements)
     for i, e in enumerate(elements[1:], 1):
         aside[i] = aside[e.parent] or e.tag in _NEVER - {"form"} or e.hidden or not e.names.isdisjoint({"comment", "comments", "related"})
@@ -148,39 +161,67 @@ def _text(page: str, elements: list[Element], pieces: list[tuple[int, str]], tem
         dropped[i] = dropped[e.parent] or i not in around and (
             e.tag in _NEVER or e.hidden or e.role in _ROLES or not e.names.isdisjoint(_NAMES)
             or e.tag == "header" and not roots or hashes.get(i) in templates)
-    kept = "".join(text if text == "\0" else text.replace("\0", " ")
-                   for i, text in pieces if text == "\0" or inside[i] and not dropped[i])
-    return " ".join(kept.replace("\0", " ").split())
+    return [(i, text if text == "\0" else text.replace("\0", " "))
+            for i, text in pieces if text == "\0" or inside[i] and not dropped[i]]
+
 
+def _last_inside(elements: list[Element]) -> list[int]:
+    """The index of the last element within each; all between the two are within it, too."""
+    last = list(range(len(elements)))
+    for i in range(len(elements) - 1, 0, -1):
+        last[elements[i].parent] = max(last[elements[i].parent], last[i])
+    return last
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """``_host`` and ``templates``, the hashes of the subtrees that stand on most pages of a host.
 
-    ``pages`` has the columns ``_host`` and ``html``. There can be few templates per
-    host, as each takes a place on at least half of its pages.
+def surroundings(page: str) -> dict[int, int | None]:
+    """For each subtree that may be a template, by its hash, a digest of the text that it stands in.
+
+    The digest is that of the longest blocks outside the subtree, or None if there is
+    too little text around it for the page to count.
+    """
+    elements, pieces = parse(page)
+    blocks, block, owner = [], [], 0
+    for i, text in [*_kept(page, elements, pieces), (0, "\0")]:
+        if text != "\0":
+            block.append(text)
+            owner = i
+        elif block:
+            blocks.append((" ".join("".join(block).split()), owner))
+            block = []
+    blocks = sorted((b for b in blocks if b[0]), key=lambda b: (-len(b[0]), b[0]))
+    sizes = [0] * (len(elements) + 1)
+    for text, i in blocks:
+        sizes[i + 1] += len(text)
+    sums, last = list(accumulate(sizes)), _last_inside(elements)
+    found: dict[int, int | None] = {}
+    for i, subtree in subtree_hashes(page, elements).items():
+        within = sums[last[i] + 1] - sums[i]
+        if found.setdefault(subtree) is None and sums[-1] - within > within * LEAST_AROUND:
+            outside = islice((text for text, at in blocks if not i <= at <= last[i]), TELLING_BLOCKS)
+            found[subtree] = xxh64_intdigest("\0".join(outside)) - (1 << 63)
+    return found
+
+
+def page_templates(pages: DataFrame) -> DataFrame:
+    """``_row`` and ``templates``, the hashes of the templates of its host that stand on a page.
+
+    ``pages`` has the columns ``_row``, ``_host`` and ``html``. Pages without templates are left out.
     """
     def hashed(batches):
         for batch in batches:
             for part in slices(batch, "html"):
-                hosts, contents, subtrees = [], [], []
-                for host, page in zip(part.column("_host").to_pylist(), part.column("html").to_pylist()):
-                    elements, pieces = parse(page)
-                    hosts.append(host)
-                    contents.append(xxh64_intdigest(_text(page, elements, pieces)) - (1 << 63))
-                    subtrees.append(list(set(subtree_hashes(page, elements).values())))
-                yield pa.record_batch([pa.array(hosts, pa.string()), pa.array(contents, pa.int64()),
-                                       pa.array(subtrees, pa.list_(pa.int64()))], ["_host", "content", "subtrees"])
-
-    found = (pages.where("_host != '' and html is not null").select("_host", "html")
-             .mapInArrow(hashed, "_host string, content long, subtrees array<long>"))
-    # The page itself counts as subtree null.
-    counts = (found.select("_host", "content", F.explode(F.concat("subtrees", F.array(F.lit(None).cast("long")))).alias("subtree"))
-              .distinct().groupBy("_host", "subtree").agg(F.count("*").alias("pages")))
-    per_host = counts.groupBy("_host").agg(
-        F.max(F.when(F.col("subtree").isNull(), F.col("pages"))).alias("all_pages"),
-        F.collect_list(F.when(F.col("subtree").isNotNull() & (F.col("pages") >= LEAST_PAGES), F.struct("subtree", "pages"))).alias("often"))
-    most = F.filter("often", lambda x: x["pages"] >= F.col("all_pages") * LEAST_SHARE)
-    return per_host.select("_host", F.transform(most, lambda x: x["subtree"]).alias("templates")).where(F.size("templates") > 0)
+                found = [(row, host, subtree, around) for row, host, page in zip(*(part.column(c).to_pylist() for c in ("_row", "_host", "html")))
+                         for subtree, around in surroundings(page).items()]
+                yield pa.record_batch([pa.array([x[i] for x in found], kind) for i, kind in
+                                       enumerate((pa.int64(), pa.string(), pa.int64(), pa.int64()))], ["_row", "_host", "subtree", "around"])
+
+    found = (pages.where("_host != '' and html is not null").select("_row", "_host", "html")
+             .mapInArrow(hashed, "_row long, _host string, subtree long, around long"))
+    templates = (found.where("around is not null").select("_host", "subtree", "around").distinct().groupBy("_host", "subtree").agg(F.count("*").alias("_pages"))
+                 .where(F.col("_pages") >= LEAST_PAGES).select("_host", "subtree", F.explode(F.sequence(
+                     F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))).alias("_group")))
+    return (found.select("_row", "_host", "subtree", F.pmod("_row", F.lit(SPREAD).cast("long")).alias("_group"))
+            .join(templates, ["_host", "subtree", "_group"]).groupBy("_row").agg(F.collect_set("subtree").alias("templates")))
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -190,7 +231,8 @@ def extract(pages: DataFrame) -> DataFrame:
     their url are judged by their own markup only.
     """
     hosted = pages.select("page_id", "url", "html", F.lower(F.coalesce(
-        F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1), F.lit(""))).alias("_host"))
+        F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1), F.lit(""))).alias("_host"),
+        F.xxhash64("page_id", "url", "html").alias("_row"))
 
     def read(batches):
         for batch in batches:
@@ -200,9 +242,5 @@ def extract(pages: DataFrame) -> DataFrame:
                 yield pa.record_batch([part.column("page_id"), part.column("url"), pa.array(texts, pa.string())],
                                       ["page_id", "url", "text"])
 
-    # A host may have a third of all pages, so they are spread and its few templates repeated.
-    spread = hosted.withColumn("_group", F.pmod(F.xxhash64("page_id", "url"), F.lit(SPREAD)))
-    templates = site_templates(hosted).withColumn(
-        "_group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
-    return (spread.join(templates, ["_host", "_group"], "left")
+    return (hosted.join(page_templates(hosted), "_row", "left")
             .mapInArrow(read, pages.select("page_id", "url").schema.add("text", "string")))

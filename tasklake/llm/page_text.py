@@ -47,6 +47,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp "
                     "small span strike strong sub sup time tt u var wbr".split())
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th tr tbody thead".split())
+# The ids of these are often made from titles and say nothing about their part in the page.
+_TITLED = _PROSE | _INLINE | {"html", "body", "section"}
 _NEVER = frozenset("head nav footer aside form button select menu dialog object audio video canvas".split())
 _ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar form".split())
 _NAMES = frozenset(
@@ -54,6 +56,9 @@ _NAMES = frozenset(
     "cookies consent gdpr notice notices popup modal overlay nav navbar navigation menu breadcrumb breadcrumbs "
     "pagination pager sidebar aside footer masthead widget widgets newsletter subscribe signup share sharing social "
     "comment comments commentlist respond replies disqus related recommended".split())
+# Words that say nothing by themselves: "share-buttons" is as telling as "share", "social-impact" is not.
+_NEUTRAL = frozenset("area articles bar block box button buttons container form icons inner item items links list module "
+                     "outer panel posts section widget wrap wrapper".split())
 
 
 @dataclass
@@ -63,6 +68,7 @@ class Element:
     start: int
     end: int = 0
     names: frozenset[str] = frozenset()
+    telling: bool = False
     role: str = ""
     hidden: bool = False
 
@@ -107,8 +113,11 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             if len(token["attributes"]) > 1:
                 for name, value in _ATTRIBUTE.findall(token["attributes"]):
                     name, value = name.lower(), value.strip("\"'")
-                    if name in ("class", "id"):
-                        element.names |= {x.lower() for x in _NAME.findall(value)}
+                    if name == "class" and tag not in ("html", "body") or name == "id" and tag not in _TITLED:
+                        for whole in value.split():
+                            words = {x.lower() for x in _NAME.findall(whole)}
+                            element.names |= words
+                            element.telling |= not words.isdisjoint(_NAMES) and words <= _NAMES | _NEUTRAL
                     elif name == "role":
                         element.role = value.lower()
                     elif name == "hidden" or value.lower() == "true":
@@ -142,7 +151,11 @@ def _text(page: str, elements: list[Element], pieces: list[tuple[int, str]], tem
 
 def _kept(page: str, elements: list[Element], pieces: list[tuple[int, str]],
           templates: frozenset[int] = frozenset()) -> list[tuple[int, str]]:
-    """The pieces that belong to the page's text, and all edges of blocks."""
+    """The pieces that belong to the page's text, and all edges of blocks.
+
+    Within an article, an element goes for its name only if all of a class or id is
+    telling. A form stays if it holds most of the text, as some sites wrap pages in one.
+    """
     aside = [False] * len(elements)
     for i, e in enumerate(elements[1:], 1):
         aside[i] = aside[e.parent] or e.tag in _NEVER - {"form"} or e.hidden or not e.names.isdisjoint({"comment", "comments", "related"})
@@ -158,13 +171,28 @@ def _kept(page: str, elements: list[Element], pieces: list[tuple[int, str]],
     inside, dropped = [not roots] + [False] * (len(elements) - 1), [False] * len(elements)
     for i, e in enumerate(elements[1:], 1):
         inside[i] = inside[e.parent] or i in roots
+        named = e.telling if roots and inside[e.parent] else not e.names.isdisjoint(_NAMES)
         dropped[i] = dropped[e.parent] or i not in around and (
-            e.tag in _NEVER or e.hidden or e.role in _ROLES or not e.names.isdisjoint(_NAMES)
+            e.tag in _NEVER - {"form"} or e.hidden or e.role in _ROLES - {"form"} or named and not _is_form(e)
             or e.tag == "header" and not roots or hashes.get(i) in templates)
+    forms = [i for i, e in enumerate(elements) if _is_form(e) and i not in around and not dropped[i]]
+    if forms:
+        sizes = [0] * (len(elements) + 1)
+        for i, text in pieces:
+            if inside[i] and not dropped[i]:
+                sizes[i + 1] += len(text.strip("\0 \t\r\n"))
+        sums, last = list(accumulate(sizes)), _last_inside(elements)
+        for i in forms:
+            if 2 * (sums[last[i] + 1] - sums[i]) <= sums[-1]:
+                dropped[i:last[i] + 1] = [True] * (last[i] + 1 - i)
     return [(i, text if text == "\0" else text.replace("\0", " "))
             for i, text in pieces if text == "\0" or inside[i] and not dropped[i]]
 
 
+def _is_form(element: Element) -> bool:
+    return element.tag == "form" or element.role == "form"
+
+
 def _last_inside(elements: list[Element]) -> list[int]:
     """The index of the last element within each; all between the two are within it, too."""
     last = list(range(len(elements)))

@@ -24,10 +24,12 @@ _MAIL = r"(?<![\w.%+-])[A-Za-z0-9_%+][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]++(?:\.[
 _ADDRESS = r"(?:\d{1,3}\.){3}\d{1,3}"
 _DATE = r"(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})"
 _SOCIAL = r"\d{3}-\d{2}-\d{4}"
-_CARD = r"\d(?:[ -]?\d){12,18}"
-_PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}"
-#: Everything that may be personal. Numbers do not touch other digits or letters.
-PATTERN = rf"{_MAIL}|(?<![\w+]|\d[.-])(?:{_ADDRESS}|{_DATE}|{_SOCIAL}|{_CARD}|{_PHONE})(?![\w]|[.-]\d)"
+_CARD = r"\d{13,19}"
+_PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){8,14}"
+# Numbers do not touch other digits or letters.
+_BEFORE, _AFTER = r"(?<![\w+]|\d[.-])", r"(?![\w]|[.-]\d)"
+# Cards written in groups. Neighbouring numbers can look the same, so each place where one may begin is tried.
+_GROUPED = (rf"{_BEFORE}(?=(\d{{4}}(?:(?:[ -]\d{{4}}){{3}}(?:[ -]\d{{3}})?|[ -]\d{{6}}[ -]\d{{4,5}}|(?:[ -]\d{{3}}){{3}})){_AFTER})")
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -139,7 +141,7 @@ def _mail(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one match of ``PATTERN``; what turns out to be invalid stays as it is."""
+    """The pseudonym of one match of ``_pattern``; what turns out to be invalid stays as it is."""
     def numbers(digits: Column) -> Column:
         country = F.length(F.regexp_extract(value, r"^\+(\d{1,3})[ .(-]", 1))
         phone = F.when(F.length(digits).between(9, 15), _tail(value, digits, country + 1, key, "phone")).otherwise(value)
@@ -152,16 +154,33 @@ def pseudonym(value: Column, key: str) -> Column:
             .otherwise(_let(F.regexp_replace(value, r"\D", ""), numbers)))
 
 
+def _pattern(text: Column) -> Column:
+    """A pattern for everything in ``text`` that may be personal.
+
+    Of the cards in groups it has only the valid ones, so that no invalid one hides
+    a number that begins within it.
+    """
+    def valid(cards: Column) -> Column:
+        # With three digits after the fourth group, the card may also end before them.
+        both = F.array_distinct(F.concat(cards, F.transform(cards, lambda c: F.substring(c, 1, 19))))
+        return F.filter(both, lambda c: _luhn(F.regexp_replace(c, r"\D", "")) % 10 == 0)
+
+    # In descending order, a longer card comes before its own beginning.
+    grouped = F.array_join(F.sort_array(valid(F.regexp_extract_all(text, F.lit(_GROUPED), F.lit(1))), False), "|")
+    return F.concat(F.lit(rf"{_MAIL}|{_BEFORE}(?:{_ADDRESS}|{_DATE}|{_SOCIAL}|{_PHONE}|{_CARD}"),
+                    F.when(grouped != "", F.concat(F.lit("|"), grouped)).otherwise(""), F.lit(f"){_AFTER}"))
+
+
 def pseudonymize(docs: DataFrame, key: str, found: str = "n_found") -> DataFrame:
     """Replace the personal values in the whole ``text`` of every row.
 
     Adds ``found``, how many values were replaced (0 for null, which stays null).
     Other columns stay as they are; a column named ``found`` is replaced.
     """
-    values = F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))
-    changes = docs.drop(found).withColumn("_old", values).withColumn("_new", F.transform("_old", lambda v: pseudonym(v, key)))
-    between = F.split("text", PATTERN, -1)
+    values = F.regexp_extract_all("text", F.col("_pattern"), F.lit(0))
+    changes = docs.drop(found).withColumn("_pattern", _pattern(F.col("text"))).withColumn("_old", values).withColumn("_new", F.transform("_old", lambda v: pseudonym(v, key)))
+    between = F.split("text", F.col("_pattern"), -1)
     joined = F.array_join(F.zip_with(between, "_new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     replaced = F.size(F.filter(F.arrays_zip("_old", "_new"), lambda x: x["_old"] != x["_new"]))
     return (changes.withColumn("text", F.when(F.size("_old") > 0, joined).otherwise(F.col("text")))
-            .withColumn(found, F.coalesce(F.greatest(replaced, F.lit(0)), F.lit(0))).drop("_old", "_new"))
+            .withColumn(found, F.coalesce(F.greatest(replaced, F.lit(0)), F.lit(0))).drop("_pattern", "_old", "_new"))

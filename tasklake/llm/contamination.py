@@ -11,7 +11,7 @@
    hold 80% of the passage. A looser paraphrase counts if it has 60% and the last
    sentence of the item, its answer, stands there word for word.
 
-Case and ASCII punctuation never matter. What is broadcast grows with the benchmark
+Case and punctuation never matter. What is broadcast grows with the benchmark
 only. With up to ``RANK`` passages the latent space loses nothing; beyond that,
 passages are told apart less sharply.
 """
@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasklake.llm.text import U64, column_bytes, mix, slices, span_hashes, word_bounds
@@ -44,8 +44,15 @@ _PLAIN[65:91] += 32
 _PLAIN[[c for c in range(33, 128) if not chr(c).isalnum()]] = 32
 
 
+def folded_text(text: Column) -> Column:
+    """``text`` in lower case, with spaces for all signs and spaces beyond ASCII."""
+    # The capital form of a sharp s is a double s.
+    lower = F.replace(F.lower(text), F.lit("ß"), F.lit("ss"))
+    return F.regexp_replace(lower, r"[\p{P}\p{S}\p{Z}&&[^\x00-\x7F]]", " ")
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts, without case and punctuation, and each text's first word."""
+    """Hashes of the words of all texts, without ASCII case and punctuation, and each text's first word."""
     data, offsets = column_bytes(texts)
     data = _PLAIN[data]
     starts, ends, firsts = word_bounds(data, offsets)
@@ -239,6 +246,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     sentence does. Null and empty texts match nothing on either side.
     """
     spark = docs.sparkSession
+    docs, benchmark = (rows.withColumn("text", folded_text(F.col("text"))) for rows in (docs, benchmark))
     schema = docs.select("doc_id").schema
     for field in benchmark.select("item_id").schema:
         schema = schema.add(field)

@@ -24,13 +24,17 @@ from tasklake.llm.text import word_count
 BUCKETS = 4096
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, which tells rows apart even if they repeat an id or have none."""
+    return docs.withColumn("_row", F.monotonically_increasing_id())
+
+
 def sized(docs: DataFrame) -> DataFrame:
-    """``_row``, ``doc_id``, ``source`` and ``size`` (words) of every row, stored once.
+    """``_row``, ``doc_id``, ``source`` and ``size`` (words) of every numbered row, stored once.
 
     Rows stand for themselves even if they repeat an id. A null text has size 0.
     """
-    return (docs.select("doc_id", "source", F.coalesce(word_count("text"), F.lit(0)).alias("size"))
-            .withColumn("_row", F.monotonically_increasing_id()).checkpoint())
+    return docs.select("_row", "doc_id", "source", F.coalesce(word_count("text"), F.lit(0)).alias("size")).checkpoint()
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, budget_share: float,
@@ -111,7 +115,7 @@ def taken_words(docs: DataFrame, cycle: tuple[float, ...] = (5.0, 2.0, 1.0),
     Returns ``doc_id``, ``size``, ``source_size``, ``target`` (of the source) and
     ``taken`` for every row of ``docs``; an empty table gives an empty result.
     """
-    sizes = sized(docs)
+    sizes = sized(numbered(docs))
     targets = source_targets(sizes, cycled_weights(sizes, cycle), budget_share, max_repeats).checkpoint()
     taken = (schedule(sizes, targets, max_repeats, seed).groupBy("_row")
              .agg(F.sum("words").alias("taken")))
@@ -124,13 +128,13 @@ def mixed_documents(docs: DataFrame, cycle: tuple[float, ...] = (5.0, 2.0, 1.0),
                     budget_share: float = 1.5, max_repeats: int = 2, seed: int = 0) -> DataFrame:
     """The rows of ``docs`` in the mix, once for each copy, with ``copy``, ``finish`` and ``words``.
 
-    Sort by ``finish`` to read the sources interleaved at their weights. Rows that
-    repeat an id all follow the one of them that finishes first.
+    Sort by ``finish`` to read the sources interleaved at their weights. Rows stand for
+    themselves even if they repeat an id or have none.
     """
     kept = [c for c in docs.columns if c not in ("copy", "finish", "words")]
-    sizes = sized(docs)
+    # Numbers of rows hold only as long as the rows are stored with them.
+    stored = numbered(docs.select(*kept)).checkpoint()
+    sizes = sized(stored)
     targets = source_targets(sizes, cycled_weights(sizes, cycle), budget_share, max_repeats).checkpoint()
-    copies = (schedule(sizes, targets, max_repeats, seed).groupBy("doc_id", "copy")
-              .agg(F.min(F.struct("finish", "words")).alias("_served")))
-    return (docs.select(*kept).join(copies, "doc_id")
-            .select(*kept, "copy", "_served.finish", "_served.words"))
+    copies = schedule(sizes, targets, max_repeats, seed).select("_row", "copy", "finish", "words")
+    return stored.join(copies, "_row").select(*kept, "copy", "finish", "words")

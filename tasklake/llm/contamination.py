@@ -9,7 +9,8 @@
    folded into the latent space and compared with all passages by cosine.
 4. Candidates are verified on their words: the longest common subsequence must
    hold 80% of the passage. A looser paraphrase counts if it has 60% and the last
-   sentence of the item, its answer, stands there word for word.
+   sentence of the item, its answer, stands there word for word. An answer of one or
+   two words, which may stand anywhere by chance, has to follow the rest of the passage.
 
 Case and punctuation never matter. What is broadcast grows with the benchmark
 only. With up to ``RANK`` passages the latent space loses nothing; beyond that,
@@ -35,7 +36,9 @@ RANK = 256
 # Features are folded to at most this many dimensions before the decomposition.
 DIMENSIONS = 1 << 12
 LEAST_COSINE = 0.5
-SAME_PART, PARAPHRASE_PART, ANSWER_WORDS = 0.8, 0.6, 3
+SAME_PART, PARAPHRASE_PART = 0.8, 0.6
+# Answers of at least this many words may stand anywhere in a window.
+ANSWER_WORDS = 3
 # Single words that more of the documents have are left to the word pairs.
 COMMON_PART = 0.05
 
@@ -195,10 +198,20 @@ def common_words(passage: np.ndarray, window: np.ndarray) -> int:
     return len(passage) - row.bit_count()
 
 
-def _contains(window: np.ndarray, phrase: np.ndarray) -> bool:
-    if not ANSWER_WORDS <= len(phrase) <= len(window):
+def has_answer(window: np.ndarray, passage: np.ndarray, answer: np.ndarray) -> bool:
+    """Whether the answer stands in the window; a short one only right after the rest of its passage."""
+    size = len(answer)
+    if not 0 < size <= len(window):
         return False
-    return bool((np.lib.stride_tricks.sliding_window_view(window, len(phrase)) == phrase).all(1).any())
+    places = np.flatnonzero((np.lib.stride_tricks.sliding_window_view(window, size) == answer).all(1))
+    if size >= ANSWER_WORDS:
+        return places.size > 0
+    if not np.array_equal(passage[-size:], answer):
+        return False
+    rest = passage[:-size]
+    # A paraphrase may be longer by a quarter.
+    reach = len(rest) + len(rest) // 4 + 1
+    return any(common_words(rest, window[max(at - reach, 0):at]) + size >= PARAPHRASE_PART * len(passage) for at in places)
 
 
 def _candidates(words: np.ndarray, firsts: np.ndarray, known: Passages):
@@ -269,7 +282,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 for doc, begin, end, p in _candidates(words, firsts, known) if words.size else ():
                     window, passage = words[begin:end], known.words[p]
                     share = common_words(passage, window) / len(passage)
-                    answer = share >= PARAPHRASE_PART and _contains(window, known.answers[p])
+                    answer = share >= PARAPHRASE_PART and has_answer(window, passage, known.answers[p])
                     if share >= SAME_PART or answer:
                         key = (int(doc), known.items[p])
                         best[key] = max(best.get(key, (0.0, False)), (share, answer))

@@ -6,7 +6,7 @@ A change row carries ``operation`` (I, U or D) and two row images, ``old``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasklake.functions.columns import FINAL_STATES, image_json, quarter_label
@@ -44,22 +44,38 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["seq"])
 
 
+def change_image() -> Column:
+    """The row that a change is about: ``old`` for D, else ``new``."""
+    return F.when(F.col("operation") == "D", F.col("old")).otherwise(F.col("new"))
+
+
+def split_unnamed(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Changes that name a task, and the distinct ones that do not.
+
+    A change whose image is missing or has no id names no task.
+    """
+    named = change_image()["id"].isNotNull()
+    return changes.where(named), distinct_changes(changes.where(~named))
+
+
 def apply_changes(task: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge a change feed into the task table as upserts and removals.
 
     A change's key is (tenant, image id, image created_at), from ``new`` for I
     and U and ``old`` for D. Per key only the change with the greatest
     (changed_at, seq) counts, whatever the arrival order: I or U leaves its new
-    image, D leaves nothing. Rows no change touches stay as they are.
+    image, D leaves nothing. Replays of a change are its equals, so they need no
+    step of their own. Changes that name no task change nothing. Rows no change
+    touches stay as they are.
     """
-    img = F.when(F.col("operation") == "D", F.col("old")).otherwise(F.col("new"))
-    keyed = distinct_changes(changes).select(
+    img = change_image()
+    keyed = changes.where(img["id"].isNotNull()).select(
         "tenant", img["id"].alias("k_id"), img["created_at"].alias("k_created_at"),
         F.struct("changed_at", "seq", "operation", F.col("new").alias("img")).alias("c"))
     latest = (keyed.groupBy("tenant", "k_id", "k_created_at").agg(F.max("c").alias("c"))
               .select("tenant", "k_id", "k_created_at", "c.operation", "c.img"))
     rows = task.select(*TASK_COLUMNS).dropDuplicates()
-    cond = [rows["tenant"] == latest["tenant"], rows["id"].eqNullSafe(latest["k_id"]),
+    cond = [rows["tenant"] == latest["tenant"], rows["id"] == latest["k_id"],
             rows["created_at"].eqNullSafe(latest["k_created_at"])]
     kept = rows.join(latest, cond, "left_anti")
     upserts = latest.where(F.col("operation").isin("I", "U")).select(
@@ -73,7 +89,7 @@ def audit_rows(changes: DataFrame, userid: str = "scheduler", app: str | None =
     A soft delete arrives as an update and stays U. ``data`` is the image as
     JSON with every key present (nulls kept) and UTC microsecond timestamps.
     """
-    img = F.when(F.col("operation") == "D", F.col("old")).otherwise(F.col("new"))
+    img = change_image()
     return distinct_changes(changes).select(
         "seq", "tenant", "id", "operation", F.col("changed_at").alias("executed_at"),
         F.lit(userid).cast("string").alias("userid"), F.lit(app).cast("string").alias("app"),

@@ -24,8 +24,8 @@ def is_json_object() -> Column:
     """Whether ``body`` is exactly one JSON object, read strictly.
 
     The parser ignores what follows a value, so the body has to be the only
-    element of an array and the only field of an object. An object that repeats a
-    key is refused.
+    element of an array and the only field of an object. An object may repeat a
+    key; its last value counts.
     """
     strict = [F.try_parse_json(F.concat(F.lit(a), F.col("body"), F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"b":', "}"))]
     return F.coalesce(F.col("body").rlike(OBJECT_SHAPE) & strict[0] & strict[1], F.lit(False))

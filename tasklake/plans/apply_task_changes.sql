@@ -8,6 +8,7 @@ WITH t AS (
          CASE WHEN operation = 'D' THEN old.id ELSE new.id END AS k_id,
          CASE WHEN operation = 'D' THEN old.created_at ELSE new.created_at END AS k_created_at
   FROM c
+  WHERE k_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY tenant, k_id, k_created_at ORDER BY changed_at DESC, seq DESC) = 1
 )
 SELECT t.* FROM t

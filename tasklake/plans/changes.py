@@ -27,13 +27,23 @@ def distinct_tasks(spark: SparkSession, source_dir: str) -> DataFrame:
     return _read(spark, source_dir, "task").select(*TASK_COLUMNS).dropDuplicates()
 
 
+def quarantine_changes(unnamed: DataFrame, root: str) -> None:
+    """Keep changes that name no task for review, once per ``seq``, by the month they happened in."""
+    sinks.append_absent(unnamed.withColumn("month", month_label(F.col("changed_at"))),
+                        f"{root}/quarantine/task_change", ["seq"], ["month"], returning=False)
+
+
 def apply_task_changes(spark: SparkSession, source_dir: str,
                        out_dir: str | None = None) -> DataFrame:
-    """The task table with the change feed merged in, written as a new version."""
+    """The task table with the change feed merged in, written as a new version.
+
+    Changes that name no task go to the lake's ``quarantine/task_change``.
+    """
     task = _read(spark, source_dir, "task")
-    changes = read_table(spark, "task_change", source_dir)
-    merged = ch.apply_changes(task, changes)
-    return sinks.save_version(merged, f"{lake_root(spark, source_dir, out_dir)}/task_merged")
+    root = lake_root(spark, source_dir, out_dir)
+    named, unnamed = ch.split_unnamed(read_table(spark, "task_change", source_dir))
+    quarantine_changes(unnamed, root)
+    return sinks.save_version(ch.apply_changes(task, named), f"{root}/task_merged")
 
 
 def write_audit_trail(spark: SparkSession, source_dir: str, userid: str = "scheduler",

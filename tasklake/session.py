@@ -20,6 +20,7 @@ def configure(spark: SparkSession) -> None:
       instant.
     * Parquet timestamps are written as TIMESTAMP_MICROS, which keeps min/max
       statistics usable for filter pushdown (INT96 has none).
+    * A JSON object may repeat a key, as the API that takes request bodies allows.
     * Limits per group apply before the shuffle, however large the limit is.
     * ``DataFrame.checkpoint`` writes to the context's checkpoint folder; when
       the session names ``spark.checkpoint.dir`` but the context has none yet,
@@ -27,6 +28,7 @@ def configure(spark: SparkSession) -> None:
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", str(2**31 - 1))
     named = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if named and not spark.sparkContext.getCheckpointDir():

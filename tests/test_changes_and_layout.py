@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tasklake.operators import changes as ch
 from tasklake.operators import state as st
+from tasklake.plans.changes import apply_task_changes
 from tasklake.sources import sinks
 from tasklake.sources.schemas import LEGACY_TASK, TASK
 from tasklake.sources.tables import month_labels_between, read_monthly
@@ -48,6 +49,18 @@ def test_change_feed_latest_change_wins(spark):
     assert got == {tid(1): "done", tid(3): None, tid(4): None}
 
 
+def test_changes_that_name_no_task_are_quarantined_once(spark, data_root, out_dir):
+    folder = f"{data_root}/odd"
+    for _ in range(2):
+        merged = apply_task_changes(spark, folder, out_dir=out_dir)
+        assert merged.where("id IS NULL").isEmpty()
+    feed = spark.read.parquet(f"{folder}/task_change.parquet").dropDuplicates(["seq"]).collect()
+    images = {r.seq: r.old if r.operation == "D" else r.new for r in feed}
+    unnamed = sorted(seq for seq, image in images.items() if image is None or image.id is None)
+    stored = [r.seq for r in spark.read.parquet(f"{out_dir}/quarantine/task_change").collect()]
+    assert unnamed and sorted(stored) == unnamed
+
+
 def test_audit_rows_carry_the_right_image(spark):
     feed = changes(spark, [
         (1, "a", tid(1), "I", C, None, img(1)),

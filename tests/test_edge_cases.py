@@ -39,6 +39,15 @@ def test_only_json_objects_are_accepted(spark, body):
     assert judge_requests(rows).first()["reason"] == "malformed"
 
 
+# Request bodies with repeated keys, made up for the test.
+@pytest.mark.parametrize("body, task_type", [('{"x":1,"x":2,"task_type":"type_a"}', "type_a"), ('{"task_type":"no","task_type":"type_b"}', "type_b"),
+                                             ('{"x":{"y":1,"y":2},"task_type":"type_c"}', "type_c")])
+def test_objects_may_repeat_keys(spark, body, task_type):
+    rows = spark.createDataFrame([(body,)], "body string").withColumn("received_at", F.current_timestamp())
+    judged = judge_requests(rows).first()
+    assert (judged["reason"], judged["task_type"]) == (None, task_type)
+
+
 @pytest.mark.parametrize("offset, utc", [("Z", "12:00"), ("+20:00", "16:00"), ("-23:59", "11:59"), ("+23:59", "12:01"), ("+00:30", "11:30")])
 def test_every_offset_is_accepted(spark, offset, utc):
     body = f'{{"task_type":"type_a","not_before":"2026-01-02T12:00:00{offset}"}}'

@@ -34,7 +34,7 @@ def _split(src: str, dst: str, name: str, parts: int = 3) -> list[str]:
 
 def _stage(src, stage_dir, name, stored):
     for other in stored:
-        shutil.copy(f"{src}/{other}.parquet", f"{stage_dir}/{other}.parquet")
+        shutil.copyfile(f"{src}/{other}.parquet", f"{stage_dir}/{other}.parquet")
     return _split(src, stage_dir, name)
 
 
@@ -94,7 +94,7 @@ def test_streams_without_output_return_empty_tables(spark, data_root, out_dir, t
     stage = tmp_path / "in"
     stage.mkdir()
     for other in ("task", "queue"):
-        shutil.copy(f"{src}/{other}.parquet", f"{stage}/{other}.parquet")
+        shutil.copyfile(f"{src}/{other}.parquet", f"{stage}/{other}.parquet")
     table = pq.read_table(f"{src}/task_request.parquet")
     gets = table.filter(pq.read_table(f"{src}/task_request.parquet").column("method").to_numpy()
                         == "GET")
@@ -132,7 +132,7 @@ def test_snapshots_at_another_time_start_anew(spark, data_root, out_dir, tmp_pat
 def test_snapshot_follows_stored_tables_and_drops_emptied_tenants(spark, data_root, out_dir, tmp_path):
     src = f"{data_root}/sf0.001"
     for name in ("task", "queue", "task_change"):
-        shutil.copy(f"{src}/{name}.parquet", f"{tmp_path}/{name}.parquet")
+        shutil.copyfile(f"{src}/{name}.parquet", f"{tmp_path}/{name}.parquet")
     changes = streams.file_stream(spark, "task_change", str(tmp_path), "task_change*.parquet")
     streams._finish(streams.start_snapshot(changes, str(tmp_path), out_dir))
     before = _rows(streams.current_snapshot(spark, out_dir))

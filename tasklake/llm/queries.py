@@ -1,8 +1,8 @@
 """The corpus operators applied to a folder of tables.
 
-Every function takes ``(spark, source_dir)``, works on the whole of ``documents`` or
-``pages`` and returns one row per row of it, except for ``benchmark_leaks``, which
-returns what it found. Models learn only from documents outside the held-out
+Every function takes ``(spark, source_dir)``, works on the whole of its table. Most return one row
+per row of it; ``benchmark_leaks`` returns what it found, and ``whitened_embeddings`` four
+rows per vector. Models learn only from documents outside the held-out
 quarter, so that their accuracy can be measured on the rest.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasklake.llm import (contamination, language, mixing, page_text, pseudonyms, quality, secret_scan, simhash,
-                          substrings)
+                          substrings, whitening)
 from tasklake.llm.text import read
 
 KEY_CONF = "spark.tasklake.pseudonymKey"
@@ -95,3 +95,9 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of each web page."""
     return (page_text.extract(read(spark, source_dir, "pages", "page_id", "url", "html"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector of ``embeddings`` on the first four principal components, each with variance one."""
+    return (whitening.whiten(read(spark, source_dir, "embeddings", "vec_id", "embedding"), "embedding", components=4)
+            .select("vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error"))

@@ -6,7 +6,7 @@ A change row carries ``operation`` (I, U or D) and two row images, ``old``
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasklake.functions.columns import FINAL_STATES, image_json, quarter_label
@@ -83,6 +83,85 @@ def apply_changes(task: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.unionByName(upserts)
 
 
+def _distinct_keyed(changes: DataFrame) -> DataFrame:
+    """Distinct changes that name a task, with their key (tenant, ``k_id``, ``k_created_at``).
+
+    They are sent to their key's task at once, where copies fall away, so what follows
+    per key needs no other exchange.
+    """
+    img = change_image()
+    return (changes.where(img["id"].isNotNull())
+            .withColumns({"k_id": img["id"], "k_created_at": img["created_at"]})
+            .repartition("tenant", "k_id", "k_created_at").dropDuplicates(["tenant", "k_id", "k_created_at", "seq"]))
+
+
+def task_history(changes: DataFrame) -> DataFrame:
+    """Every version of every task that the feed tells of, and when it was valid.
+
+    A version is valid from its change up to the next change of the task, which may be its
+    removal; ``valid_to`` is null for the last one. Changes are ordered by (changed_at, seq),
+    whatever order they arrive in.
+    """
+    in_order = Window.partitionBy("tenant", "k_id", "k_created_at").orderBy("changed_at", "seq")
+    ended = _distinct_keyed(changes).withColumn("valid_to", F.lead("changed_at").over(in_order))
+    return (ended.where(F.col("operation").isin("I", "U"))
+            .select("seq", "tenant", "new.*", F.col("changed_at").alias("valid_from"), "valid_to"))
+
+
+def versions_at(history: DataFrame, at) -> DataFrame:
+    """The versions of a ``task_history`` that were valid at an instant, one for each task at most."""
+    at = as_of_col(at)
+    return history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+
+
+def reconcile(task: DataFrame, changes: DataFrame) -> DataFrame:
+    """Tasks on which the task table and the change feed disagree.
+
+    Rows and changes are folded together, key by key, in one grouping: the last change says
+    what the table should hold, and the least and greatest row of a key are both equal to it if
+    all rows are. ``problem`` is ``missing``, ``not_removed`` or ``differs``; tasks that the feed
+    never names are not judged.
+    """
+    key = ["tenant", "id", "created_at"]
+    row = image()
+    img = change_image()
+    change = F.struct("changed_at", "seq", "operation", F.struct(*[F.col("new")[c].alias(c) for c in IMAGE_COLUMNS]).alias("due"))
+    rows = task.select(*key, row.alias("row"), F.lit(None).alias("change"))
+    told = changes.where(img["id"].isNotNull()).select(
+        "tenant", img["id"].alias("id"), img["created_at"].alias("created_at"), F.lit(None).alias("row"), change.alias("change"))
+    folded = (rows.unionByName(told).repartition(*key).dropDuplicates().groupBy(*key)
+              .agg(F.max("change").alias("last"), F.count("row").alias("task_rows"), F.min("row").alias("least"),
+                   F.max("row").alias("greatest"))
+              .where(F.col("last").isNotNull()))
+    due, there = F.col("last.operation") != "D", F.col("task_rows") > 0
+    same = F.col("least").eqNullSafe(F.col("last.due")) & F.col("greatest").eqNullSafe(F.col("last.due"))
+    problem = F.when(due & ~there, "missing").when(~due & there, "not_removed").when(due & ~same, "differs")
+    return (folded.select(*key, problem.alias("problem"), F.col("last.seq").alias("seq"), "task_rows")
+            .where(F.col("problem").isNotNull()))
+
+
+def undo_changes(task: DataFrame, changes: DataFrame, since) -> tuple[DataFrame, DataFrame]:
+    """The task table without the changes recorded since a time, and the changes that cannot be undone.
+
+    The earliest of them decides for each task: what it created goes, and what it changed or
+    removed comes back as it was, as one row. Changes that name no task, and deciding updates
+    that do not say what the task was before, are set aside; the rows of these tasks stay.
+    """
+    recent = changes.where(F.col("changed_at") >= as_of_col(since))
+    named, unnamed = split_unnamed(recent)
+    img = change_image()
+    first = (named.groupBy("tenant", img["id"].alias("k_id"), img["created_at"].alias("k_created_at"))
+             .agg(F.min_by(F.struct(*[F.col(f.name) for f in changes.schema.fields]), F.struct("changed_at", "seq")).alias("c"))
+             .select("k_id", "k_created_at", "c.*"))
+    lost = (F.col("operation") == "U") & F.col("old.id").isNull()
+    undone = first.where(~lost)
+    rows = task.select(*TASK_COLUMNS).dropDuplicates()
+    same = [rows["tenant"] == undone["tenant"], rows["id"] == undone["k_id"], rows["created_at"].eqNullSafe(undone["k_created_at"])]
+    restored = undone.where(F.col("operation") != "I").select("tenant", "old.*").select(*TASK_COLUMNS)
+    return (rows.join(undone, same, "left_anti").unionByName(restored),
+            unnamed.unionByName(first.where(lost).select(*unnamed.columns)))
+
+
 def audit_rows(changes: DataFrame, userid: str = "scheduler", app: str | None = None) -> DataFrame:
     """One audit row per change: I and U carry the new image, D the old one.
 

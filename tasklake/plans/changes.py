@@ -14,6 +14,7 @@ from tasklake.sources.schemas import TASK_AUDIT, TASK_COLUMNS, TASK_IMAGE
 from tasklake.sources.tables import read_table
 
 ARCHIVED = TASK_COLUMNS + ["archive"]
+UNDO_SINCE = "2026-06-15T00:00:00Z"
 LEGACY_DOMAIN = ("pending", "deleted", "running", "failed", "done")
 
 
@@ -98,3 +99,24 @@ def remap_states(spark: SparkSession, source_dir: str, mapping: dict[str, str] |
     """Legacy states rewritten through ``mapping``; rows outside ``domain`` flagged."""
     legacy = _read(spark, source_dir, "legacy_task").dropDuplicates()
     return ch.remap_states(legacy, mapping or {}, domain)
+
+
+def task_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of every task in the change feed, with the time it was valid."""
+    return ch.task_history(_read(spark, source_dir, "task_change"))
+
+
+def reconcile_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tasks whose rows are not what the change feed says they should be."""
+    return ch.reconcile(_read(spark, source_dir, "task"), read_table(spark, "task_change", source_dir))
+
+
+def undo_task_changes(spark: SparkSession, source_dir: str, since=UNDO_SINCE, out_dir: str | None = None) -> DataFrame:
+    """The task table without the changes recorded since a faulty run, written as a new version.
+
+    Changes that cannot be undone go to the lake's ``quarantine/task_change``.
+    """
+    root = lake_root(spark, source_dir, out_dir)
+    restored, unclear = ch.undo_changes(_read(spark, source_dir, "task"), read_table(spark, "task_change", source_dir), since)
+    quarantine_changes(unclear, root)
+    return sinks.save_version(restored, f"{root}/task_restored")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasklake.functions.columns import month_label
+from tasklake.functions.columns import month_label, one_month_later
 from tasklake.session import configure
 from tasklake.sources.schemas import QUEUE_COLUMNS
 from tasklake.sources.tables import read_table
@@ -79,3 +79,40 @@ def queue_retry_report(spark: SparkSession, source_dir: str) -> DataFrame:
     queue = _read(spark, source_dir, "queue").select(*QUEUE_COLUMNS).dropDuplicates()
     return queue.groupBy("tenant", "retries", "is_running").agg(
         F.count(F.lit(1)).alias("rows"), F.min("queued_at").alias("oldest_queued_at"))
+
+
+def tenant_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each tenant's use of the service by month: API calls, tasks, attempts and the time they ran.
+
+    Every table is counted by tenant and month on its own, so only these counts meet. An
+    attempt that runs past the end of a month gives each month its share of the time.
+    """
+    def counted(name: str, time_col: str, **counts) -> DataFrame:
+        rows = _read(spark, source_dir, name).dropDuplicates().where(F.col(time_col).isNotNull())
+        return (rows.groupBy("tenant", F.date_trunc("month", time_col).alias("start"))
+                .agg(*[value.cast("long").alias(c) for c, value in counts.items()]))
+
+    def calls(method: str):
+        return F.count_if(F.col("method") == method)
+
+    runs = _read(spark, source_dir, "job").dropDuplicates().where("finished_at > started_at")
+    months = F.sequence(F.date_trunc("month", "started_at"), F.col("finished_at"), F.expr("INTERVAL 1 MONTH"))
+    shares = runs.select("tenant", "started_at", "finished_at", F.explode(months).alias("start"))
+    micros = (F.unix_micros(F.least("finished_at", one_month_later(F.col("start"))))
+              - F.unix_micros(F.greatest("started_at", "start")))
+    # A run that ends as a month begins has no share in it.
+    run_time = (shares.withColumn("micros", micros).where("micros > 0").groupBy("tenant", "start")
+                .agg(F.sum("micros").alias("run_micros")))
+    parts = [counted("create_request", "received_at", creates=F.count("*")),
+             counted("task_request", "requested_at", gets=calls("GET"), deletes=calls("DELETE")),
+             counted("list_request", "requested_at", lists=F.count("*")),
+             counted("task", "created_at", tasks=F.count("*")), counted("job", "started_at", attempts=F.count("*")), run_time]
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part, allowMissingColumns=True)
+    counts = ("creates", "gets", "deletes", "lists", "tasks", "attempts")
+    usage = every.groupBy("tenant", "start").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in (*counts, "run_micros")])
+    names = _read(spark, source_dir, "tenant").select(F.col("name").alias("tenant"), F.lit(True).alias("known")).distinct()
+    return (usage.where(" + ".join((*counts, "run_micros")) + " > 0").join(names, "tenant", "left")
+            .select("tenant", month_label(F.col("start")).alias("month"), F.coalesce("known", F.lit(False)).alias("registered"),
+                    *counts, (F.col("run_micros") / 1e6).alias("run_seconds")))

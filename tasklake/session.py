@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 # Version of the stored layout; a new value starts new tables beside the old.
-LAYOUT = "layout1"
+LAYOUT = "layout2"
 
 
 def configure(spark: SparkSession) -> None:
@@ -35,6 +35,10 @@ def configure(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(named)
 
 
+def has_shared_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir())
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -64,5 +64,5 @@ QUEUE_COLUMNS = ["tenant", "task_id", "task_created_at", "not_before", "queued_a
 JOB_COLUMNS = ["tenant", "id", "task", "started_at", "finished_at", "state"]
 IMAGE_COLUMNS = [f.name for f in TASK_IMAGE.fields]
 
-# Queue rows that the jobs add themselves.
-ENQUEUED = T.StructType([SCHEMAS["queue"][c] for c in QUEUE_COLUMNS])
+# Queue rows that the enqueueing stream adds, stored by the month the task was created in.
+ENQUEUED = T.StructType([SCHEMAS["queue"][c] for c in QUEUE_COLUMNS] + [T.StructField("month", S, True)])

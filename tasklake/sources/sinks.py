@@ -10,6 +10,7 @@ the lineage of the plan that produced it.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,38 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the files and folders in a folder, without hidden ones; none if it does not exist."""
+    fs, p = _fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return [f"{path}/{name}" for name in sorted(names) if name[0] not in "._"]
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A name for the present files of a table; it changes when they do."""
+    fs, p = _fs(spark, path)
+    top = fs.getFileStatus(p)
+    found = fs.listStatus(p) if top.isDirectory() else [top]
+    files = sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in found)
+    return hashlib.sha1(repr(files).encode()).hexdigest()[:16]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of one small file."""
+    return "\n".join(r[0] for r in spark.read.text(path).collect())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small file. It appears whole or not at all, and never replaces another."""
+    fs, p = _fs(spark, path)
+    unfinished = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rsplit('/', 1)[0]}/.{uuid.uuid4().hex}")
+    stream = fs.create(unfinished, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if fs.exists(p) or not fs.rename(unfinished, p):
+        raise FileExistsError(path)
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a write job finished there (Spark leaves a _SUCCESS marker)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")

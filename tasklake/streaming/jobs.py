@@ -107,14 +107,15 @@ def start_enqueue(stream: DataFrame, queue: DataFrame, root: str,
     """Queue every arriving open task once per key, skipping keys already queued.
 
     The whole micro-batch is enqueued: a row held back by a limit would never
-    arrive again. Rows go to the same table as those of the batch job.
+    arrive again. Rows are stored by the month their task was created in, and a
+    batch is compared with these months only.
     """
     key = ["tenant", "task_id", "task_created_at"]
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         fresh = lc.insert_if_absent(lc.queue_candidates(batch), queue, key)
-        rows = lc.as_queue_rows(fresh, F.current_timestamp())
-        sinks.append_absent(rows, f"{root}/enqueued", key, returning=False)
+        rows = lc.as_queue_rows(fresh, F.current_timestamp()).withColumn("month", month_label(F.col("task_created_at")))
+        sinks.append_absent(rows, f"{root}/enqueued", key, ["month"], returning=False)
     return _run(stream, handle, f"{root}/_checkpoints/enqueue", trigger)
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tasklake.operators.ingest import judge_requests
 from tasklake.operators.listing import list_pages
 from tasklake.operators.ranking import group_positions, top_k
-from tasklake.plans import layout, lifecycle
+from tasklake.plans import current, layout, lifecycle
 from tasklake.session import lake_root
 from tasklake.sources import sinks
+from tasklake.sources.live import tables_before
 
 
 @pytest.mark.parametrize("k", [1000, 1001])
@@ -61,12 +62,12 @@ def test_enqueueing_goes_on_with_the_next_tasks(spark, data_root, out_dir):
     for r in lifecycle.enqueue_rounds(spark, source, batch=5).collect():
         rounds.setdefault(r["round"], set()).add((r["tenant"], r["id"]))
     for n in (1, 2, 3):
-        rows = lifecycle.enqueue_all_tenants(spark, source, f"2026-07-01T00:0{n}:00Z", 5, out_dir)
-        again = lifecycle.enqueue_all_tenants(spark, source, f"2026-07-01T00:0{n}:00Z", 5, out_dir)
+        rows = current.enqueue_all_tenants(spark, source, f"2026-07-01T00:0{n}:00Z", 5, out_dir)
+        again = current.enqueue_all_tenants(spark, source, f"2026-07-01T00:0{n}:00Z", 5, out_dir)
         got = {(r["tenant"], r["task_id"]) for r in rows.collect()}
         assert got == rounds.get(n, set()) == {(r["tenant"], r["task_id"]) for r in again.collect()}
-    stored = spark.read.parquet(f"{out_dir}/enqueued")
-    assert stored.count() == stored.select("tenant", "task_id", "task_created_at").distinct().count()
+    stored = tables_before(spark, source, "2026-07-02", out_dir).read("queue").where("queued_at > '2026-07-01'")
+    assert stored.count() == sum(map(len, [rounds.get(n, set()) for n in (1, 2, 3)])) == stored.select("tenant", "task_id", "task_created_at").distinct().count()
 
 
 def test_a_type_named_like_a_wildcard_is_listed_once(spark):

@@ -74,8 +74,8 @@ def version_name() -> str:
     return f"v{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+def read_back(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*([path] if isinstance(path, str) else path))
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -116,8 +116,8 @@ def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None
 
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     """The newest committed version folder under ``table_dir``, if any."""
-    versions = committed_versions(spark, table_dir)
-    return versions[-1] if versions else None
+    versions = (f for f in reversed(children(spark, table_dir)) if f.rsplit("/", 1)[1].startswith("v"))
+    return next((path for path in versions if committed(spark, path)), None)
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:

@@ -68,7 +68,7 @@ def _run(stream: DataFrame, handle, checkpoint: str, trigger: dict | None) -> St
             .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
-def _finish(query: StreamingQuery) -> None:
+def finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -94,7 +94,7 @@ def stream_create_tasks(spark: SparkSession, source_dir: str, out_dir: str | Non
     configure(spark)
     root = lake_root(spark, source_dir, out_dir)
     stream = file_stream(spark, "create_request", source_dir, glob, files_per_trigger)
-    _finish(start_create_tasks(stream, root))
+    finish(start_create_tasks(stream, root))
     cols = ["request_id", "tenant", "id", "typ", "state", "created_at", "not_before",
             "inactive_since"]
     return sinks.read_stored(spark, f"{root}/created_task", CREATED_TASK).select(*cols)
@@ -126,7 +126,7 @@ def stream_enqueue(spark: SparkSession, source_dir: str, out_dir: str | None = N
     root = lake_root(spark, source_dir, out_dir)
     queue = read_table(spark, "queue", source_dir)
     stream = file_stream(spark, "task", source_dir, glob, files_per_trigger)
-    _finish(start_enqueue(stream, queue, root))
+    finish(start_enqueue(stream, queue, root))
     return sinks.read_stored(spark, f"{root}/enqueued", ENQUEUED).select(*QUEUE_COLUMNS)
 
 
@@ -148,6 +148,12 @@ def _of_tenants(rows: DataFrame, id_col: str, changed: DataFrame) -> DataFrame:
     return dealt.join(parts, ["tenant", "_part"], "left_semi").drop("_part")
 
 
+def _tenant_versions(spark: SparkSession, home: str) -> DataFrame:
+    """The current version of every tenant, from the newest list."""
+    newest = sinks.latest_version(spark, f"{home}/tenants")
+    return sinks.read_back(spark, newest, SNAPSHOT_TENANTS) if newest else spark.createDataFrame([], SNAPSHOT_TENANTS)
+
+
 def start_snapshot(stream: DataFrame, source_dir: str, root: str, as_of=None,
                    cap: int | None = st.SNAPSHOT_CAP, trigger: dict | None = None) -> StreamingQuery:
     """Recompute the snapshot of every tenant that appears in a micro-batch.
@@ -155,9 +161,9 @@ def start_snapshot(stream: DataFrame, source_dir: str, root: str, as_of=None,
     Every micro-batch opens the task and queue tables of ``source_dir`` anew and,
     without ``as_of``, takes the current time, so a long-running stream follows
     both. It first writes the changed tenants' snapshots as a new version folder,
-    stamped with ``as_of``, and then lists these tenants with their version. The
-    list is what counts: a tenant's current snapshot is its newest listed version,
-    also if that has no rows, and a version that was cut short is never read.
+    stamped with ``as_of``, and then a new list of all tenants with their current
+    version. The newest list is what counts, also for a tenant whose version has no
+    rows, and a version that was cut short is never read.
     """
     home = _snapshot_home(root, as_of)
 
@@ -171,8 +177,8 @@ def start_snapshot(stream: DataFrame, source_dir: str, root: str, as_of=None,
         (sinks.clustered(snap, ["tenant"]).sortWithinPartitions("tenant", "id")
          .write.mode("errorifexists").partitionBy("tenant")
          .parquet(f"{home}/rows/version={version}"))
-        (changed.withColumn("version", F.lit(version))
-         .write.mode("append").parquet(f"{home}/tenants"))
+        others = _tenant_versions(batch.sparkSession, home).join(changed, "tenant", "left_anti")
+        sinks.write_version(others.unionByName(changed.withColumn("version", F.lit(version))).coalesce(1), f"{home}/tenants")
     return _run(stream, handle, f"{home}/_checkpoint", trigger)
 
 
@@ -182,8 +188,7 @@ def current_snapshot(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     Only version folders that are some tenant's newest are opened.
     """
     home = _snapshot_home(root, as_of)
-    newest = (sinks.read_stored(spark, f"{home}/tenants", SNAPSHOT_TENANTS)
-              .groupBy("tenant").agg(F.max("version").alias("version")))
+    newest = _tenant_versions(spark, home)
     folders = [f"{home}/rows/version={r['version']}"
                for r in newest.select("version").distinct().collect()]
     paths = [folder for folder in folders if sinks.exists(spark, folder)]
@@ -200,7 +205,7 @@ def stream_snapshot(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     configure(spark)
     root = lake_root(spark, source_dir, out_dir)
     stream = file_stream(spark, "task_change", source_dir, glob, files_per_trigger)
-    _finish(start_snapshot(stream, source_dir, root, as_of))
+    finish(start_snapshot(stream, source_dir, root, as_of))
     return current_snapshot(spark, root, as_of)
 
 
@@ -224,7 +229,7 @@ def stream_audit(spark: SparkSession, source_dir: str, out_dir: str | None = Non
     configure(spark)
     root = lake_root(spark, source_dir, out_dir)
     stream = file_stream(spark, "task_change", source_dir, glob, files_per_trigger)
-    _finish(start_audit(stream, root))
+    finish(start_audit(stream, root))
     return sinks.read_stored(spark, f"{root}/stream_audit", AUDITED).select(
         *TASK_AUDIT.fieldNames())
 
@@ -273,6 +278,6 @@ def stream_delete_requests(spark: SparkSession, source_dir: str, as_of=DEFAULT_A
     configure(spark)
     root = lake_root(spark, source_dir, out_dir)
     stream = file_stream(spark, "task_request", source_dir, glob, files_per_trigger)
-    _finish(start_delete_requests(stream, root))
+    finish(start_delete_requests(stream, root))
     task, queue = (read_table(spark, n, source_dir) for n in ("task", "queue"))
     return apply_delete_requests(task, queue, root, as_of, protected)

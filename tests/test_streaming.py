@@ -134,7 +134,7 @@ def test_snapshot_follows_stored_tables_and_drops_emptied_tenants(spark, data_ro
     for name in ("task", "queue", "task_change"):
         shutil.copyfile(f"{src}/{name}.parquet", f"{tmp_path}/{name}.parquet")
     changes = streams.file_stream(spark, "task_change", str(tmp_path), "task_change*.parquet")
-    streams._finish(streams.start_snapshot(changes, str(tmp_path), out_dir))
+    streams.finish(streams.start_snapshot(changes, str(tmp_path), out_dir))
     before = _rows(streams.current_snapshot(spark, out_dir))
     busiest = max({r[0] for r in before}, key=[r[0] for r in before].count)
 
@@ -142,7 +142,7 @@ def test_snapshot_follows_stored_tables_and_drops_emptied_tenants(spark, data_ro
     pq.write_table(task.filter(pc.not_equal(task["tenant"], busiest)), f"{tmp_path}/task.parquet")
     feed = pq.read_table(f"{src}/task_change.parquet")
     pq.write_table(feed.filter(pc.equal(feed["tenant"], busiest)), f"{tmp_path}/task_change_2.parquet")
-    streams._finish(streams.start_snapshot(changes, str(tmp_path), out_dir))
+    streams.finish(streams.start_snapshot(changes, str(tmp_path), out_dir))
     after = _rows(streams.current_snapshot(spark, out_dir))
     assert after == [r for r in before if r[0] != busiest]
 

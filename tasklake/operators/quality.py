@@ -72,18 +72,20 @@ def check_unique(df: DataFrame, key: list[str], count_col: str = "rows") -> Data
             .where(F.col(count_col) > 1))
 
 
-def flag_repeated_keys(df: DataFrame, key: list[str], flag: str = "repeated_key") -> DataFrame:
-    """Mark rows whose key another row shares.
+def distinct_by_key(df: DataFrame, key: list[str], flag: str = "repeated_key") -> DataFrame:
+    """Distinct rows; ``flag`` marks those whose key another distinct row shares.
 
-    The repeated keys come from a partial aggregation and are joined back, so a
-    hot key is counted map-side instead of gathered into one window.
+    One grouping finds the least and the greatest row of each key. They are equal exactly if
+    the key has one distinct row, which is then at hand. Only the rows of the other keys are
+    looked up again.
     """
-    left = df.alias("_l")
-    dups = check_unique(df, key, "_n").select(*key).alias("_r")
-    cond = [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in key]
-    marked = left.join(dups, cond, "left")
-    return marked.select(*[F.col(f"_l.{c}") for c in df.columns],
-                         F.col(f"_r.{key[0]}").isNotNull().alias(flag))
+    row = F.struct(*[c for c in df.columns if c not in key])
+    ends = df.groupBy(*key).agg(F.min(row).alias("least"), F.max(row).alias("greatest"))
+    alone = F.col("least").eqNullSafe(F.col("greatest"))
+    shared = ends.where(~alone).select(*[F.col(k).alias(f"_{k}") for k in key])
+    rows = df.join(shared, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key], "left_semi").dropDuplicates()
+    return (ends.where(alone).select(*key, "least.*", F.lit(False).alias(flag))
+            .unionByName(rows.withColumn(flag, F.lit(True))))
 
 
 def check_references(child: DataFrame, parent: DataFrame, on: list[tuple[str, str]]) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tasklake.functions.columns import month_label
 from tasklake.operators import ingest
 from tasklake.session import configure, lake_root
 from tasklake.sources import sinks
@@ -41,8 +43,8 @@ def store_tasks(tasks: DataFrame, rejected: DataFrame, root: str) -> DataFrame:
     Tasks are keyed by id, which is a function of the request, so a rerun or a
     retried request appends nothing twice. Returns the stored tasks.
     """
-    sinks.append_absent(rejected, f"{root}/quarantine/create_request", ["request_id"],
-                        returning=False)
+    sinks.append_absent(rejected.withColumn("month", month_label(F.col("received_at"))),
+                        f"{root}/quarantine/create_request", ["request_id"], ["month"], returning=False)
     stored = sinks.append_absent(ingest.with_month(tasks), f"{root}/created_task", ["id"],
                                  ["tenant", "month"])
     return stored.select(*TASK_ROW)

@@ -88,14 +88,10 @@ def check_unique_tenant(spark: SparkSession, source_dir: str) -> DataFrame:
     return qa.check_unique(_read(spark, source_dir, "tenant"), ["name"])
 
 
-def _judge(rows: DataFrame, errors, warnings, key: list[str]) -> DataFrame:
-    """Distinct rows with their errors (repeated keys included) and warnings."""
-    flagged = qa.flag_repeated_keys(rows, key)
-    judged = qa.check_rows(flagged, errors, warnings, only_broken=False)
-    return judged.withColumn(
-        "errors", F.when(F.col("repeated_key"),
-                         F.concat(F.col("errors"), F.array(F.lit("repeated_key"))))
-        .otherwise(F.col("errors"))).drop("repeated_key")
+def _judge(rows: DataFrame, errors, warnings=None) -> DataFrame:
+    """Rows of ``distinct_by_key`` with their errors (repeated keys included) and warnings."""
+    judged = qa.check_rows(rows, [*errors, ("repeated_key", F.col("repeated_key"))], warnings, only_broken=False)
+    return judged.drop("repeated_key")
 
 
 def _load(judged: DataFrame, columns: list[str], root: str, table: str,
@@ -120,8 +116,8 @@ def _load(judged: DataFrame, columns: list[str], root: str, table: str,
 
 def load_task_exports(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accepted distinct task rows with their month, written by tenant and month."""
-    task = _read(spark, source_dir, "task").select(*TASK_COLUMNS).dropDuplicates()
-    judged = _judge(task, qa.task_errors(), qa.task_warnings(), ["tenant", "id", "created_at"])
+    task = qa.distinct_by_key(_read(spark, source_dir, "task").select(*TASK_COLUMNS), ["tenant", "id", "created_at"])
+    judged = _judge(task, qa.task_errors(), qa.task_warnings())
     judged = judged.withColumn("month", month_label(F.col("created_at")))
     return _load(judged, TASK_COLUMNS + ["month"], lake_root(spark, source_dir, out_dir),
                  "task", ["tenant", "month"], ["id"])
@@ -130,22 +126,22 @@ def load_task_exports(spark: SparkSession, source_dir: str, out_dir: str | None
 def load_queue_exports(spark: SparkSession, source_dir: str,
                        out_dir: str | None = None) -> DataFrame:
     """Accepted distinct queue rows (rules, key and task reference), as a new version."""
-    queue = _read(spark, source_dir, "queue").select(*QUEUE_COLUMNS).dropDuplicates()
+    key = ["tenant", "task_id", "task_created_at"]
+    queue = qa.distinct_by_key(_read(spark, source_dir, "queue").select(*QUEUE_COLUMNS), key)
     task = read_table(spark, "task", source_dir)
     keys = task.select("tenant", F.col("id").alias("task_id"),
                        F.col("created_at").alias("task_created_at")).distinct()
-    linked = queue.join(keys.withColumn("has_task", F.lit(True)),
-                        ["tenant", "task_id", "task_created_at"], "left")
+    linked = queue.join(keys.withColumn("has_task", F.lit(True)), key, "left")
     errors = qa.queue_errors() + [("task_reference", F.col("has_task").isNull())]
-    judged = _judge(linked, errors, None, ["tenant", "task_id", "task_created_at"])
+    judged = _judge(linked, errors)
     return _load(judged.drop("has_task"), QUEUE_COLUMNS, lake_root(spark, source_dir, out_dir),
                  "queue", None, ["tenant", "task_id"])
 
 
 def load_job_exports(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accepted distinct job rows with their start month, written by tenant and month."""
-    job = _read(spark, source_dir, "job").select(*JOB_COLUMNS).dropDuplicates()
-    judged = _judge(job, qa.job_errors(), qa.job_warnings(), ["tenant", "id", "started_at"])
+    job = qa.distinct_by_key(_read(spark, source_dir, "job").select(*JOB_COLUMNS), ["tenant", "id", "started_at"])
+    judged = _judge(job, qa.job_errors(), qa.job_warnings())
     judged = judged.withColumn("month", month_label(F.col("started_at")))
     return _load(judged, JOB_COLUMNS + ["month"], lake_root(spark, source_dir, out_dir),
                  "job", ["tenant", "month"], ["started_at"])

@@ -79,9 +79,9 @@ def finish(query: StreamingQuery) -> None:
 def start_create_tasks(stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
     """Turn creation requests into task rows; rejects go to quarantine."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        tasks, rejected = ingest.create_tasks(batch.dropDuplicates())
-        sinks.append_absent(rejected, f"{root}/quarantine/create_request", ["request_id"],
-                            returning=False)
+        tasks, rejected = ingest.split_judged(ingest.judge_requests(batch.dropDuplicates()).checkpoint())
+        sinks.append_absent(rejected.withColumn("month", month_label(F.col("received_at"))),
+                            f"{root}/quarantine/create_request", ["request_id"], ["month"], returning=False)
         sinks.append_absent(ingest.with_month(tasks), f"{root}/created_task", ["id"],
                             ["tenant", "month"], returning=False)
     return _run(stream, handle, f"{root}/_checkpoints/create_tasks", trigger)

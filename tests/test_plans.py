@@ -95,3 +95,26 @@ def test_snapshot_refresh_keeps_earlier_versions_readable(spark, data_root, out_
     assert len(versions) == 2
     assert first.count() == rows
     assert first.select("as_of").distinct().count() == 1
+
+
+def test_loaders_shuffle_accepted_rows_once(spark, data_root):
+    from tasklake.operators.quality import distinct_by_key
+    from tasklake.sources.tables import read_table
+
+    task = read_table(spark, "task", f"{data_root}/sf0.001")
+    alone = distinct_by_key(task, ["tenant", "id", "created_at"]).where("NOT repeated_key")
+    assert plan_text(alone, "simple").count("Exchange") == 1
+
+
+def test_refused_and_warned_rows_are_kept_for_review(spark, data_root, out_dir):
+    """Every distinct row is accepted or under review, and review names what each one breaks."""
+    folder = f"{data_root}/odd"
+    for name in ("task", "queue", "job"):
+        accepted = run(f"load_{name}_exports", spark, folder, out_dir).count()
+        (version,) = sinks.committed_versions(spark, f"{out_dir}/review/{name}")
+        review = spark.read.parquet(version)
+        refused = review.where("verdict = 'refused'")
+        distinct = spark.read.parquet(f"{folder}/{name}.parquet").dropDuplicates()
+        assert accepted + refused.count() == distinct.count()
+        assert refused.where("size(errors) = 0").isEmpty()
+        assert name == "job" or not refused.where("array_contains(errors, 'repeated_key')").isEmpty()

@@ -56,9 +56,16 @@ _NAMES = frozenset(
     "cookies consent gdpr notice notices popup modal overlay nav navbar navigation menu breadcrumb breadcrumbs "
     "pagination pager sidebar aside footer masthead widget widgets newsletter subscribe signup share sharing social "
     "comment comments commentlist respond replies disqus related recommended".split())
-# Words that say nothing by themselves: "share-buttons" is as telling as "share", "social-impact" is not.
-_NEUTRAL = frozenset("area articles bar block box button buttons container form icons inner item items links list module "
-                     "outer panel posts section widget wrap wrapper".split())
+# Readers' words and links to other texts go even if they are most of a page.
+_OTHERS = frozenset("comment comments commentlist respond replies disqus related recommended".split())
+# Words that say nothing by themselves: "main-menu" is as telling as "menu", "has-menu" and "menu-prices" are not.
+_NEUTRAL = frozenset("area articles bar block body bottom box button buttons center col column container desktop fixed form "
+                     "global header holder icons inner item items left link links list main mobile module outer page panel "
+                     "posts primary right row secondary section site sticky text top widget wrap wrapper".split())
+# A page has its text in <main> if that holds this many times as much as its articles.
+MORE_IN_MAIN = 2
+# More than the letters of any page: one letter outside links outweighs all within.
+OUTSIDE_LINKS = 1 << 40
 
 
 @dataclass
@@ -68,7 +75,6 @@ class Element:
     start: int
     end: int = 0
     names: frozenset[str] = frozenset()
-    telling: bool = False
     role: str = ""
     hidden: bool = False
 
@@ -116,8 +122,8 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
                     if name == "class" and tag not in ("html", "body") or name == "id" and tag not in _TITLED:
                         for whole in value.split():
                             words = {x.lower() for x in _NAME.findall(whole)}
-                            element.names |= words
-                            element.telling |= not words.isdisjoint(_NAMES) and words <= _NAMES | _NEUTRAL
+                            if words <= _NAMES | _NEUTRAL:
+                                element.names |= words & _NAMES
                     elif name == "role":
                         element.role = value.lower()
                     elif name == "hidden" or value.lower() == "true":
@@ -153,15 +159,33 @@ def _kept(page: str, elements: list[Element], pieces: list[tuple[int, str]],
           templates: frozenset[int] = frozenset()) -> list[tuple[int, str]]:
     """The pieces that belong to the page's text, and all edges of blocks.
 
-    Within an article, an element goes for its name only if all of a class or id is
-    telling. A form stays if it holds most of the text, as some sites wrap pages in one.
+    The text is that of the articles, unless ``<main>`` holds clearly more; without either it
+    is that of the whole page.
     """
     aside = [False] * len(elements)
     for i, e in enumerate(elements[1:], 1):
-        aside[i] = aside[e.parent] or e.tag in _NEVER - {"form"} or e.hidden or not e.names.isdisjoint({"comment", "comments", "related"})
-    roots: set[int] = set()
-    for is_root in (lambda e: e.tag == "article", lambda e: e.tag == "main" or e.role == "main"):
-        roots = roots or {i for i, e in enumerate(elements) if is_root(e) and not aside[i]}
+        aside[i] = aside[e.parent] or e.tag in _NEVER - {"form"} or e.hidden or not e.names.isdisjoint(_OTHERS)
+    articles, mains = ({i for i, e in enumerate(elements) if is_root(e) and not aside[i]} for is_root in (
+        lambda e: e.tag == "article", lambda e: e.tag == "main" or e.role == "main"))
+    kept = _kept_of(page, elements, pieces, templates, articles or mains)
+    if articles and mains and _size(pieces) > MORE_IN_MAIN * _size(kept):
+        wider = _kept_of(page, elements, pieces, templates, mains)
+        kept = wider if _size(wider) > MORE_IN_MAIN * _size(kept) else kept
+    return kept
+
+
+def _size(pieces: list[tuple[int, str]]) -> int:
+    return sum(len(text.strip("\0 \t\r\n")) for _, text in pieces)
+
+
+def _kept_of(page: str, elements: list[Element], pieces: list[tuple[int, str]], templates: frozenset[int],
+             roots: set[int]) -> list[tuple[int, str]]:
+    """The pieces within ``roots`` (none: the page) that belong to the text.
+
+    Forms and elements with telling names stay if they hold most of the text, as some sites
+    wrap their pages in one. Text in links counts only
+    if there is no other, or a long menu would stay.
+    """
     around = set()
     for i in roots:
         while i >= 0 and i not in around:
@@ -169,20 +193,22 @@ def _kept(page: str, elements: list[Element], pieces: list[tuple[int, str]],
             i = elements[i].parent
     hashes = subtree_hashes(page, elements) if templates else {}
     inside, dropped = [not roots] + [False] * (len(elements) - 1), [False] * len(elements)
+    wraps, linked = [], [False] * len(elements)
     for i, e in enumerate(elements[1:], 1):
+        linked[i] = linked[e.parent] or e.tag == "a"
         inside[i] = inside[e.parent] or i in roots
-        named = e.telling if roots and inside[e.parent] else not e.names.isdisjoint(_NAMES)
         dropped[i] = dropped[e.parent] or i not in around and (
-            e.tag in _NEVER - {"form"} or e.hidden or e.role in _ROLES - {"form"} or named and not _is_form(e)
+            e.tag in _NEVER - {"form"} or e.hidden or e.role in _ROLES - {"form"} or not e.names.isdisjoint(_OTHERS)
             or e.tag == "header" and not roots or hashes.get(i) in templates)
-    forms = [i for i, e in enumerate(elements) if _is_form(e) and i not in around and not dropped[i]]
-    if forms:
+        if not dropped[i] and i not in around and (e.names or _is_form(e)):
+            wraps.append(i)
+    if wraps:
         sizes = [0] * (len(elements) + 1)
         for i, text in pieces:
             if inside[i] and not dropped[i]:
-                sizes[i + 1] += len(text.strip("\0 \t\r\n"))
+                sizes[i + 1] += len(text.strip("\0 \t\r\n")) * (1 if linked[i] else OUTSIDE_LINKS)
         sums, last = list(accumulate(sizes)), _last_inside(elements)
-        for i in forms:
+        for i in wraps:
             if 2 * (sums[last[i] + 1] - sums[i]) <= sums[-1]:
                 dropped[i:last[i] + 1] = [True] * (last[i] + 1 - i)
     return [(i, text if text == "\0" else text.replace("\0", " "))
@@ -234,6 +260,7 @@ def page_templates(pages: DataFrame) -> DataFrame:
     """``_row`` and ``templates``, the hashes of the templates of its host that stand on a page.
 
     ``pages`` has the columns ``_row``, ``_host`` and ``html``. Pages without templates are left out.
+    The hashes are stored, so every page is parsed once here.
     """
     def hashed(batches):
         for batch in batches:
@@ -241,10 +268,10 @@ def page_templates(pages: DataFrame) -> DataFrame:
                 found = [(row, host, subtree, around) for row, host, page in zip(*(part.column(c).to_pylist() for c in ("_row", "_host", "html")))
                          for subtree, around in surroundings(page).items()]
                 yield pa.record_batch([pa.array([x[i] for x in found], kind) for i, kind in
-                                       enumerate((pa.int64(), pa.string(), pa.int64(), pa.int64()))], ["_row", "_host", "subtree", "around"])
+                                       enumerate([pa.int64()] * 4)], ["_row", "_host", "subtree", "around"])
 
-    found = (pages.where("_host != '' and html is not null").select("_row", "_host", "html")
-             .mapInArrow(hashed, "_row long, _host string, subtree long, around long"))
+    found = (pages.where("_host != '' and html is not null").select("_row", F.xxhash64("_host").alias("_host"), "html")
+             .mapInArrow(hashed, "_row long, _host long, subtree long, around long").checkpoint())
     templates = (found.where("around is not null").select("_host", "subtree", "around").distinct().groupBy("_host", "subtree").agg(F.count("*").alias("_pages"))
                  .where(F.col("_pages") >= LEAST_PAGES).select("_host", "subtree", F.explode(F.sequence(
                      F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))).alias("_group")))

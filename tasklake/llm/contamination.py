@@ -3,8 +3,9 @@
 1. Benchmark items are cut into passages of up to ``PASSAGE_WORDS`` words. Their
    features are words and pairs of neighbouring words, weighted by how few of all
    documents have them (TF-IDF over the whole corpus).
-2. A randomised singular value decomposition of the passages, computed in Spark,
-   gives up to ``RANK`` latent dimensions.
+2. Passages are taken in blocks of ``RANK``. A randomised singular value decomposition
+   of each block, computed in Spark, gives as many latent dimensions as it has passages,
+   so nothing is lost, however large the benchmark is.
 3. Every document is read in overlapping windows. Windows with enough weight are
    folded into the latent space and compared with all passages by cosine.
 4. Candidates are verified on their words: the longest common subsequence must
@@ -12,9 +13,8 @@
    sentence of the item, its answer, stands there word for word. An answer of one or
    two words, which may stand anywhere by chance, has to follow the rest of the passage.
 
-Case and punctuation never matter. What is broadcast grows with the benchmark
-only. With up to ``RANK`` passages the latent space loses nothing; beyond that,
-passages are told apart less sharply.
+Case and punctuation never matter. A large benchmark is searched for in several scans of
+the documents, each with about ``ITEMS_AT_ONCE`` items, which bounds what is broadcast.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ PASSAGE_WORDS = 48
 # A window has four steps. Every passage lies in some window as a whole.
 STEP = 16
 RANK = 256
+ITEMS_AT_ONCE = 2048
 # Features are folded to at most this many dimensions before the decomposition.
 DIMENSIONS = 1 << 12
 LEAST_COSINE = 0.5
@@ -105,44 +106,48 @@ class Passages:
         return self.weights[numbers].astype(np.float32) @ self.basis[numbers % len(self.basis)]
 
 
-def cut_passages(rows: list) -> Passages:
-    """Cut the items (``item_id``, ``text``) into passages; items without words have none."""
-    items, words, answers, features = [], [], [], [np.empty(0, U64)]
+def cut_passages(rows: list) -> list[Passages]:
+    """Cut the items (``item_id``, ``text``) into passages, in blocks of ``RANK``; items without words have none."""
+    cut = []
     for row in rows:
         text = row["text"] or ""
         own, _ = word_hashes(pa.array([text]))
         last, _ = word_hashes(pa.array([re.split(r"[.!?:]\s+", text.strip())[-1]]))
         for part in np.array_split(own, -(-len(own) // PASSAGE_WORDS)) if len(own) else ():
-            items.append(row["item_id"])
-            words.append(part)
-            answers.append(last)
-            features += [part, _pairs(part, np.array([0, len(part)]))[:-1]]
-    return Passages(items, words, answers, np.unique(np.concatenate(features)))
+            cut.append((row["item_id"], part, last))
+    blocks = []
+    for first in range(0, len(cut), RANK):
+        items, words, answers = map(list, zip(*cut[first:first + RANK]))
+        features = [x for part in words for x in (part, _pairs(part, np.array([0, len(part)]))[:-1])]
+        blocks.append(Passages(items, words, answers, np.unique(np.concatenate(features))))
+    return blocks
 
 
-def document_counts(docs: DataFrame, passages: Passages) -> tuple[int, np.ndarray]:
-    """How many documents there are, and how many have each feature of the vocabulary."""
-    shared = docs.sparkSession.sparkContext.broadcast(passages)
+def document_counts(docs: DataFrame, blocks: list[Passages]) -> tuple[int, list[np.ndarray]]:
+    """How many documents there are, and how many have each feature of each block's vocabulary."""
+    shared = docs.sparkSession.sparkContext.broadcast(blocks)
 
     def count(batches):
-        known = shared.value
-        totals, rows = np.zeros(len(known.vocabulary) + 1, np.int64), 0
+        totals, rows = [np.zeros(len(known.vocabulary), np.int64) for known in shared.value], 0
         for batch in batches:
             for part in slices(batch, "text"):
                 words, firsts = word_hashes(part.column("text"))
-                place, number = known.hits(words, firsts) if words.size else (np.empty(0, np.int64),) * 2
-                doc = np.searchsorted(firsts, place, "right") - 1
-                once = np.unique(doc * len(known.vocabulary) + number)
-                totals[:-1] += np.bincount(once % len(known.vocabulary), minlength=len(known.vocabulary))
                 rows += part.num_rows
-        totals[-1] = rows
-        used = np.flatnonzero(totals)
-        yield pa.record_batch([pa.array(used), pa.array(totals[used])], ["number", "n"])
+                for known, total in zip(shared.value, totals) if words.size else ():
+                    place, number = known.hits(words, firsts)
+                    doc = np.searchsorted(firsts, place, "right") - 1
+                    once = np.unique(doc * len(total) + number)
+                    total += np.bincount(once % len(total), minlength=len(total))
+        # The number of documents comes after all features.
+        found = np.append(np.concatenate(totals), rows)
+        used = np.flatnonzero(found)
+        yield pa.record_batch([pa.array(used), pa.array(found[used])], ["number", "n"])
 
     counts = docs.select("text").mapInArrow(count, "number long, n long").groupBy("number").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(len(passages.vocabulary) + 1, np.int64)
+    ends = np.cumsum([len(known.vocabulary) for known in blocks])
+    out = np.zeros(ends[-1] + 1, np.int64)
     out[counts["number"]] = counts["n"]
-    return int(out[-1]), out[:-1]
+    return int(out[-1]), np.split(out[:-1], ends[:-1])
 
 
 def decompose(spark, passages: Passages, rank: int = RANK, rounds: int = 2, seed: int = 0) -> None:
@@ -258,28 +263,41 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     that stand in the document in the same order, ``has_answer`` whether the item's last
     sentence does. Null and empty texts match nothing on either side.
     """
-    spark = docs.sparkSession
     docs, benchmark = (rows.withColumn("text", folded_text(F.col("text"))) for rows in (docs, benchmark))
     schema = docs.select("doc_id").schema
     for field in benchmark.select("item_id").schema:
         schema = schema.add(field)
     schema = schema.add("overlap", "double").add("has_answer", "boolean")
-    passages = cut_passages(benchmark.select("item_id", "text").distinct().orderBy("item_id", "text").collect())
-    if not passages.words:
-        return spark.createDataFrame([], schema)
-    total, counts = document_counts(docs, passages)
-    single = np.isin(passages.vocabulary, np.concatenate(passages.words))
-    passages.weights = np.where(single & (counts > COMMON_PART * total), 0.0, np.log1p(total / np.maximum(counts, 1)))
-    decompose(spark, passages)
-    shared = spark.sparkContext.broadcast(passages)
+    items = benchmark.select("item_id", "text").distinct()
+    scans = -(-items.count() // ITEMS_AT_ONCE)
+    found = docs.sparkSession.createDataFrame([], schema)
+    for scan in range(scans):
+        # Rows that share an item meet in one scan.
+        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(scans)) == scan).orderBy("item_id", "text").toArrow()
+        blocks = cut_passages(rows.to_pylist())
+        if blocks:
+            leaks = _leaks_of(docs, blocks, schema, rows.schema.field("item_id").type)
+            found = leaks if scan == 0 else found.union(leaks)
+    return found
+
+
+def _leaks_of(docs: DataFrame, blocks: list[Passages], schema, item_type: pa.DataType) -> DataFrame:
+    """Search all documents for some blocks of passages."""
+    spark = docs.sparkSession
+    total, counts = document_counts(docs, blocks)
+    for passages, count in zip(blocks, counts):
+        single = np.isin(passages.vocabulary, np.concatenate(passages.words))
+        passages.weights = np.where(single & (count > COMMON_PART * total), 0.0, np.log1p(total / np.maximum(count, 1)))
+        decompose(spark, passages)
+    shared = spark.sparkContext.broadcast(blocks)
 
     def search(batches):
-        known = shared.value
         for batch in batches:
             for part in slices(batch, "text"):
                 words, firsts = word_hashes(part.column("text"))
                 best: dict[tuple, tuple] = {}
-                for doc, begin, end, p in _candidates(words, firsts, known) if words.size else ():
+                near = ((known, *found) for known in shared.value for found in _candidates(words, firsts, known)) if words.size else ()
+                for known, doc, begin, end, p in near:
                     window, passage = words[begin:end], known.words[p]
                     share = common_words(passage, window) / len(passage)
                     answer = share >= PARAPHRASE_PART and has_answer(window, passage, known.answers[p])
@@ -292,7 +310,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                      pa.array([best[k][0] for k in keys], pa.float64()), pa.array([best[k][1] for k in keys], pa.bool_())],
                     ["doc_id", "item_id", "overlap", "has_answer"])
 
-    item_type = benchmark.select("item_id").limit(1).toArrow().schema.field("item_id").type
     return docs.select("doc_id", "text").mapInArrow(search, schema)
 
 

@@ -26,6 +26,10 @@ _DATE = r"(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})"
 _SOCIAL = r"\d{3}-\d{2}-\d{4}"
 _CARD = r"\d{13,19}"
 _PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){8,14}"
+# Country calling codes: those of one and two digits; all others have three.
+_COUNTRY = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+# Group and serial number of a social security number are never zero.
+_NO_SOCIAL = r"^(?:00|\d\d0000)"
 # Numbers do not touch other digits or letters.
 _BEFORE, _AFTER = r"(?<![\w+]|\d[.-])", r"(?![\w]|[.-]\d)"
 # Cards written in groups. Neighbouring numbers can look the same, so each place where one may begin is tried.
@@ -87,11 +91,29 @@ def _filled(shape: Column, digits: Column) -> Column:
     return F.aggregate(F.split(shape, ""), start, add)["t"]
 
 
-def _tail(value: Column, digits: Column, keep: Column | int, key: str, kind: str) -> Column:
-    """Permute all digits but the first ``keep``."""
-    keep = keep if isinstance(keep, Column) else F.lit(keep)
-    end = F.substring(digits, keep + 1, F.length(digits))
-    return _filled(value, F.concat(F.substring(digits, F.lit(1), keep), _digits_permuted(end, key, kind)))
+def _phone(value: Column, digits: Column, key: str) -> Column:
+    """Permute all digits of a telephone number but the country code and the first one after it.
+
+    The digits decide what the country code is, so a number is the same however it is written.
+    """
+    country = F.when(value.startswith("+"), F.length(F.regexp_extract(digits, _COUNTRY, 0))).otherwise(0)
+
+    def changed(keep: Column) -> Column:
+        end = F.substring(digits, keep + 1, F.length(digits))
+        return _filled(value, F.concat(F.substring(digits, F.lit(1), keep), _digits_permuted(end, key, "phone")))
+
+    return F.when(F.length(digits).between(9, 15), _let(country + 1, changed)).otherwise(value)
+
+
+def _social(value: Column, digits: Column, key: str) -> Column:
+    """Permute all but the area of a social security number, again until the result can be one."""
+    def again(end: Column, _: Column) -> Column:
+        return F.when(end.rlike(_NO_SOCIAL), _digits_permuted(end, key, "social")).otherwise(end)
+
+    # One in a hundred results cannot be a number, so ten steps are never too few.
+    end = F.aggregate(F.array(*map(F.lit, range(10))), _digits_permuted(F.substring(digits, 4, 6), key, "social"), again)
+    changed = _filled(value, F.concat(F.substring(digits, 1, 3), end))
+    return F.when(value.rlike("^(000|666|9)|-00-|0000$"), value).otherwise(changed)
 
 
 def _card(value: Column, digits: Column, key: str) -> Column:
@@ -143,10 +165,8 @@ def _mail(value: Column, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of ``_pattern``; what turns out to be invalid stays as it is."""
     def numbers(digits: Column) -> Column:
-        country = F.length(F.regexp_extract(value, r"^\+(\d{1,3})[ .(-]", 1))
-        phone = F.when(F.length(digits).between(9, 15), _tail(value, digits, country + 1, key, "phone")).otherwise(value)
-        social = F.when(value.rlike("^(000|666|9)|-00-|0000$"), value).otherwise(_tail(value, digits, 3, key, "social"))
-        return (F.when(value.rlike(f"^{_SOCIAL}$"), social).when(value.startswith("+") | value.startswith("("), phone)
+        phone = _phone(value, digits, key)
+        return (F.when(value.rlike(f"^{_SOCIAL}$"), _social(value, digits, key)).when(value.startswith("+") | value.startswith("("), phone)
                 .when(F.length(digits) >= 13, _card(value, digits, key)).otherwise(phone))
 
     return (F.when(value.contains("@"), _mail(value, key)).when(value.rlike(f"^{_ADDRESS}$"), _address(value, key))
@@ -175,7 +195,8 @@ def pseudonymize(docs: DataFrame, key: str, found: str = "n_found") -> DataFrame
     """Replace the personal values in the whole ``text`` of every row.
 
     Adds ``found``, how many values were replaced (0 for null, which stays null).
-    Other columns stay as they are; a column named ``found`` is replaced.
+    Other columns stay as they are; a column named ``found`` is replaced, and columns named
+    ``_pattern``, ``_old`` or ``_new`` are left out.
     """
     values = F.regexp_extract_all("text", F.col("_pattern"), F.lit(0))
     changes = docs.drop(found).withColumn("_pattern", _pattern(F.col("text"))).withColumn("_old", values).withColumn("_new", F.transform("_old", lambda v: pseudonym(v, key)))

@@ -10,8 +10,9 @@ share to the others by weight.
 
 No source is ever handled by one task: cumulative words are taken within
 ``BUCKETS`` slices of the shuffled order, and only the sums of the slices are
-added up along a source. The table of sources, one row each, is the only thing
-that one task holds.
+added up along a source. The cut is found in the same way: times are dealt to ranges,
+the words served are added up range by range, and only the range that holds the cut
+is read in order.
 """
 
 from __future__ import annotations
@@ -82,21 +83,50 @@ def queue_positions(sizes: DataFrame, seed: int) -> DataFrame:
             .drop("_source", "_bucket", "_at", "_within", "_start"))
 
 
-def schedule(sizes: DataFrame, targets: DataFrame, max_repeats: int, seed: int = 0) -> DataFrame:
+def cut_time(copies: DataFrame, budget: float) -> float:
+    """The virtual time at which ``budget`` words of all ``copies`` are served; infinite if they have no more.
+
+    A copy is served at the weight of its source, from ``start`` words of the source up to
+    ``start + size``. Up to a time t, all copies together give t * rate - words, where both sums
+    rise when a copy starts and fall when it finishes.
+    """
+    ends = F.explode(F.array(
+        F.struct((F.col("start") / F.col("weight")).alias("time"), F.col("weight").alias("rate"), F.col("start").alias("words")),
+        F.struct(F.col("finish").alias("time"), (-F.col("weight")).alias("rate"), (-F.col("start") - F.col("size")).alias("words"))))
+    dealt = (copies.where("size > 0").select(ends.alias("e")).select("e.*").repartitionByRange("time")
+             .withColumn("part", F.spark_partition_id()).checkpoint())
+    sums = [F.sum("rate").alias("rate"), F.sum("words").alias("words")]
+    rate, words = 0.0, 0
+    for part in dealt.groupBy("part").agg(*sums, F.max("time").alias("last")).orderBy("part").collect():  # one row for each range
+        if part["last"] * (rate + part["rate"]) - (words + part["words"]) > budget:
+            in_order = Window.partitionBy("part").orderBy("time")
+            served = dealt.where(F.col("part") == part["part"]).select("time", *[
+                (F.sum(c).over(in_order) + before).alias(c) for c, before in (("rate", rate), ("words", words))])
+            last = served.where(F.col("time") * F.col("rate") - F.col("words") <= budget).agg(F.max_by(F.struct("rate", "words"), "time")).first()[0]
+            rate, words = last or (rate, words)
+            return (budget + words) / rate
+        rate, words = rate + part["rate"], words + part["words"]
+    return float("inf")
+
+
+def schedule(sizes: DataFrame, sources: DataFrame, budget_share: float, max_repeats: int, seed: int = 0) -> DataFrame:
     """The mix: one row for each copy of a document, sorted by virtual finish time.
 
-    Columns: ``_row``, ``doc_id``, ``copy`` (0 for the first), ``finish`` and
-    ``words``, the number of its words that the mix takes. That is the whole
-    document, except for the copy that each source is serving when the budget
-    ends: of this the mix takes the first words only.
+    ``sources`` has the ``source_size`` and ``weight`` of each source. Columns: ``_row``,
+    ``doc_id``, ``copy`` (0 for the first), ``finish`` and ``words``, the number of its words
+    that the mix takes. That is the whole document, except for the copy that each source is
+    serving when the budget ends: of this the mix takes the first words only.
     """
     queued = queue_positions(sizes, seed).alias("q")
-    joined = queued.join(targets.alias("t"), F.col("q.source").eqNullSafe(F.col("t.source")))
-    copies = joined.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
+    joined = queued.join(sources.alias("t"), F.col("q.source").eqNullSafe(F.col("t.source")))
     start = F.col("copy") * F.col("source_size") + F.col("before")
-    words = F.least(F.col("size"), F.round("target").cast("long") - start)
-    return (copies.withColumn("finish", (start + F.col("size")) / F.col("weight"))
-            .withColumn("words", words).where("words > 0")
+    copies = (joined.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
+              .select("_row", "doc_id", "copy", "size", "weight", start.alias("start"), ((start + F.col("size")) / F.col("weight")).alias("finish")))
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    cut = cut_time(copies, total * budget_share)
+    part = F.round(F.col("weight") * cut).cast("long") - F.col("start")
+    words = F.when(F.col("finish") <= cut, F.col("size")).otherwise(F.least(F.col("size"), part))
+    return (copies.withColumn("words", words).where("words > 0")
             .select("_row", "doc_id", "copy", "finish", "words")
             .orderBy("finish", "doc_id", "_row", "copy"))
 
@@ -117,7 +147,7 @@ def taken_words(docs: DataFrame, cycle: tuple[float, ...] = (5.0, 2.0, 1.0),
     """
     sizes = sized(numbered(docs))
     targets = source_targets(sizes, cycled_weights(sizes, cycle), budget_share, max_repeats).checkpoint()
-    taken = (schedule(sizes, targets, max_repeats, seed).groupBy("_row")
+    taken = (schedule(sizes, targets, budget_share, max_repeats, seed).groupBy("_row")
              .agg(F.sum("words").alias("taken")))
     return (sizes.alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
             .select("_row", "doc_id", "size", "source_size", "target").join(taken, "_row", "left")
@@ -136,5 +166,5 @@ def mixed_documents(docs: DataFrame, cycle: tuple[float, ...] = (5.0, 2.0, 1.0),
     stored = numbered(docs.select(*kept)).checkpoint()
     sizes = sized(stored)
     targets = source_targets(sizes, cycled_weights(sizes, cycle), budget_share, max_repeats).checkpoint()
-    copies = schedule(sizes, targets, max_repeats, seed).select("_row", "copy", "finish", "words")
+    copies = schedule(sizes, targets, budget_share, max_repeats, seed).select("_row", "copy", "finish", "words")
     return stored.join(copies, "_row").select(*kept, "copy", "finish", "words")

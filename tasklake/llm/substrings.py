@@ -9,13 +9,13 @@ smaller id. The documents themselves are the reference:
    one; the words that these windows cover are a block. Equal text is cut into
    equal blocks wherever it stands. The index holds each different block with
    the first document that has it.
-2. Factors. A document is parsed against the index: every block that an earlier
-   document has continues the current factor, so a copied passage becomes one
-   long factor of consecutive blocks.
-3. Factor boundaries. Where a copied passage starts or ends, a block differs but
+2. Factor boundaries. Where a copied passage starts or ends, a block differs but
    some of its windows may still be copied. Only blocks that are the first of
    their kind and share their anchor with a different block can hold such
    windows. These few are compared window by window.
+3. Factors. Every document is parsed from left to right against what was found: a
+   factor goes on while each next window is copied from some earlier document. Factors
+   of at least ``window`` words are the repeated passages.
 
 Blocks, anchors and windows are reduced to their first document before anything is
 joined, so copies never meet in pairs, however many documents share a passage.
@@ -135,11 +135,27 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
         "doc_id", "start", (F.col("start") + F.col("windows") + F.lit(window - 1)).alias("end"))
 
 
+def parse(spans: list[tuple[int, int]], window: int) -> list[tuple[int, int]]:
+    """The factors of a document, from the spans that earlier documents have.
+
+    A span that starts later than one window after the last copied one begins a new factor,
+    even if the two share words: the windows between them are no copies.
+    """
+    factors: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if factors and start <= factors[-1][1] - window + 1:
+            factors[-1] = factors[-1][0], max(factors[-1][1], end)
+        else:
+            factors.append((start, end))
+    return [(start, end) for start, end in factors if end - start >= window]
+
+
 def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """Remove every word that repeats a passage of a document with a smaller id.
 
-    Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the other words
-    joined by one space, for every row. A null text has no words. Rows with a null
+    Returns ``doc_id``, ``n_words``, ``n_removed``, ``kept``, the other words joined by one
+    space, and ``factors``, the repeated passages as runs of words from ``start`` up to
+    ``end``, for every row. A null text has no words. Rows with a null
     ``doc_id`` keep all words and are no reference; rows that share an id should
     share their text too, and never count as repeats of each other.
     """
@@ -149,10 +165,11 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                 data, offsets = column_bytes(part.column("text"))
                 starts, ends, firsts = word_bounds(data, offsets)
                 edges = np.zeros(len(starts) + 1, np.int64)
-                for first, spans in zip(firsts, part.column("spans").to_pylist()):
-                    for span in spans or ():
-                        edges[first + span["start"]] += 1
-                        edges[first + span["end"]] -= 1
+                factors = [parse([(s["start"], s["end"]) for s in spans or ()], window) for spans in part.column("spans").to_pylist()]
+                for first, found in zip(firsts, factors):
+                    for start, end in found:
+                        edges[first + start] += 1
+                        edges[first + end] -= 1
                 keep = np.cumsum(edges)[:-1] == 0
                 raw = data.tobytes()
                 kept = [" ".join(raw[a:b].decode() for a, b in zip(starts[i:j][keep[i:j]].tolist(), ends[i:j][keep[i:j]].tolist()))
@@ -160,10 +177,12 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                 total = np.diff(firsts)
                 removed = total - np.diff(np.append(0, np.cumsum(keep))[firsts])
                 yield pa.record_batch([part.column("doc_id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
-                                       pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
+                                       pa.array(kept, pa.string()), pa.array([[{"start": a, "end": b} for a, b in f] for f in factors], factor_type)],
+                                      ["doc_id", "n_words", "n_removed", "kept", "factors"])
 
+    factor_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     spans = (repeated_spans(docs, window).groupBy("doc_id")
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     ids = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").join(spans, "doc_id", "left").mapInArrow(
-        cut, f"doc_id {ids}, n_words long, n_removed long, kept string")
+        cut, f"doc_id {ids}, n_words long, n_removed long, kept string, factors array<struct<start:long,end:long>>")

@@ -159,9 +159,10 @@ def mixed_documents(docs: DataFrame, cycle: tuple[float, ...] = (5.0, 2.0, 1.0),
     """The rows of ``docs`` in the mix, once for each copy, with ``copy``, ``finish`` and ``words``.
 
     Sort by ``finish`` to read the sources interleaved at their weights. Rows stand for
-    themselves even if they repeat an id or have none.
+    themselves even if they repeat an id or have none. Columns of these names in ``docs`` are
+    replaced, and a column named ``_row`` is left out.
     """
-    kept = [c for c in docs.columns if c not in ("copy", "finish", "words")]
+    kept = [c for c in docs.columns if c not in ("copy", "finish", "words", "_row")]
     # Numbers of rows hold only as long as the rows are stored with them.
     stored = numbered(docs.select(*kept)).checkpoint()
     sizes = sized(stored)

@@ -102,7 +102,7 @@ def fit(good: np.ndarray, bad: np.ndarray, share_bad: float, pairs: int = 50_000
 def train(docs: DataFrame, labels: DataFrame, texts_per_label: int = 1000) -> Model:
     """Fit a model to ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``quality``: 1 or 0).
 
-    Uses at most ``texts_per_label`` whole texts with each label (at most 1,000),
+    Uses at most ``texts_per_label`` whole texts with each label,
     chosen by a hash of ``doc_id``. The threshold turns down as large a part of the
     texts as has label 0. Rows with a null label or text teach nothing.
     """

@@ -110,11 +110,9 @@ class TrigramIndex:
     def __init__(self, rules: tuple[Rule, ...]):
         self.names = sorted({t for r in rules for clause in r.query for option in clause for t in option})
         self.place = {t: i for i, t in enumerate(self.names)}
-        self.lookup = np.zeros(1 << 24, np.uint8)
+        self.lookup = np.zeros(1 << 24, np.min_scalar_type(len(self.names)))
         for name, i in self.place.items():
             self.lookup[int.from_bytes(name)] = i + 1
-        if len(self.names) > 255:
-            raise ValueError("the rules ask for more than 255 different trigrams")
 
     def postings(self, texts: pa.Array) -> np.ndarray:
         """For each trigram, which texts contain it."""

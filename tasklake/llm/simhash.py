@@ -125,6 +125,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def first_of_each_group(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """The rows of ``docs`` but for documents whose group has a smaller ``doc_id``."""
+    """The rows of ``docs`` but for documents whose group has a smaller ``doc_id``.
+
+    Rows that share the ``doc_id`` that stays all stay, and so do rows without one.
+    """
     extra = near_duplicates(docs, shingle_words).where("doc_id != component_id").select("doc_id")
     return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
